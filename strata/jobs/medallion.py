@@ -104,7 +104,8 @@ def aired_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_subscores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every exported sub-score dict text as six integer columns."""
     raw = load_export(spark, source_dir, "reviews")
-    return raw.select("uid", "scores", *silver.subscore_columns("scores"))
+    kept = raw.select("uid", "scores", F.col("scores").alias("_text"))
+    return silver.with_subscores(kept, "_text")
 
 
 def profile_ages(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -78,22 +78,33 @@ def silver_profiles(survivors: DataFrame, as_of: dt.date | None = DEFAULT_AS_OF)
     )
 
 
-def subscore_columns(scores: str = "scores") -> list:
-    """The six integer sub-score columns parsed from dict text (parsed once)."""
-    parsed = parse_dict_text(scores, list(SUBSCORE_COLUMNS))
-    return [whole_number(parsed[key], "int").alias(name) for key, name in SUBSCORE_COLUMNS.items()]
+def with_subscores(df: DataFrame, scores: str = "scores") -> DataFrame:
+    """Replaces dict text column `scores` by the six integer sub-score columns.
+
+    The dict is parsed into one struct column first and the fields are read in a second
+    projection, so each text is parsed once rather than once per key."""
+    parsed = df.withColumn("_subscores", parse_dict_text(scores, list(SUBSCORE_COLUMNS)))
+    keep = [c for c in df.columns if c != scores]
+    return parsed.select(
+        *keep,
+        *[
+            whole_number(F.col("_subscores")[key], "int").alias(name)
+            for key, name in SUBSCORE_COLUMNS.items()
+        ],
+    )
 
 
 def cleaned_reviews(survivors: DataFrame) -> DataFrame:
     """Deduplicated reviews with trimmed text and parsed sub-scores, before the reference check."""
-    return survivors.select(
+    base = survivors.select(
         "review_id",
         F.trim("profile").alias("profile"),
         "anime_id",
         F.trim("text").alias("text"),
         F.col("score").cast("double").alias("review_score"),
-        *subscore_columns("scores"),
+        "scores",
     )
+    return with_subscores(base)
 
 
 def silver_reviews(cleaned: DataFrame, profiles: DataFrame, titles: DataFrame) -> DataFrame:
