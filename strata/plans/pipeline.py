@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from strata.plans import bronze, gold, silver
+from strata.plans import bronze, gold, quality, silver
 from strata.plans.sources import load_exports
 from strata.session import shared_dir
 from strata.sources.tables import replace_table
@@ -130,9 +130,21 @@ def table_counts(spark: SparkSession, cfg: RefreshConfig, layers=LAYERS) -> Data
     )
 
 
-def run_full_refresh(spark: SparkSession, cfg: RefreshConfig, hook: TableHook | None = None) -> DataFrame:
-    """Ingest, transform and load; returns (layer, table_name, row_count) per written table."""
+def check_tables(spark: SparkSession, cfg: RefreshConfig) -> list[tuple[str, int]]:
+    """Runs the integrity rules over the written silver and gold tables; raises on failure."""
+    s = {name: spark.table(cfg.table("silver", name)) for name in silver.SILVER_TABLES}
+    g = {name: spark.table(cfg.table("gold", name)) for name in gold.GOLD_TABLES}
+    return quality.enforce_integrity(quality.integrity_checks(s, g))
+
+
+def run_full_refresh(
+    spark: SparkSession, cfg: RefreshConfig, hook: TableHook | None = None, check: bool = True
+) -> DataFrame:
+    """Ingest, transform, load and (by default) check; returns (layer, table_name, row_count)
+    per written table. A failed check raises after the tables are written, stopping the run."""
     run_ingest(spark, cfg, hook)
     run_transform(spark, cfg, hook)
     run_load(spark, cfg, hook)
+    if check:
+        check_tables(spark, cfg)
     return table_counts(spark, cfg)
