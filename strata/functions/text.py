@@ -38,6 +38,6 @@ def whitespace_words(col: Column | str) -> Column:
 
 
 def letter_words(col: Column | str) -> Column:
-    """Maximal runs of Unicode letters, lower-cased."""
+    """Maximal runs of Unicode letters, each lower-cased after it is found."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(F.lower(c), F.lit(r"\p{L}+"), 0)
+    return F.transform(F.regexp_extract_all(c, F.lit(r"\p{L}+"), 0), F.lower)
