@@ -94,3 +94,7 @@ def exact_duplicate_review_texts(spark: SparkSession, source_dir: str) -> DataFr
 def review_count_percentile_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
     return a.review_count_percentile_by_year(s["animes_transformed"], s["reviews_transformed"])
+
+
+def near_duplicate_review_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return a.near_duplicate_review_pairs(silver_tables(spark, source_dir)["reviews_transformed"])

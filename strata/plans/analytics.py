@@ -396,3 +396,11 @@ __all__ = [
     "top_titles_per_genre",
     "word_frequencies",
 ]
+
+
+def near_duplicate_review_pairs(reviews: DataFrame) -> DataFrame:
+    """Review pairs whose texts are near copies by 5-word shingle Jaccard (at least 0.5)."""
+    from strata.operators.minhash import near_duplicate_pairs
+
+    words = reviews.select("review_id", F.transform(whitespace_words("text"), F.lower).alias("words"))
+    return near_duplicate_pairs(words, "review_id", "words")
