@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from strata.functions.text import letter_words, whitespace_words
 from strata.plans.gold import review_totals_per_title
+from strata.session import shared_dir
 
 
 def _mean(sum_col: str, count_col: str) -> Column:
@@ -154,12 +155,14 @@ def title_score_gap(titles: DataFrame, reviews: DataFrame) -> DataFrame:
 def reviewer_ranking(reviews: DataFrame) -> DataFrame:
     """Reviewers with their reviews, dense rank (most first) and share of all reviews.
 
-    The dense rank is computed over the distinct review counts, at most sqrt(2N) values for N
-    reviews, and joined back by count; the total is one scalar aggregate."""
-    per_profile = reviews.groupBy("profile").agg(F.count(F.lit(1)).alias("reviews"))
+    Per-profile counts are checkpointed once; the total is summed from them and the dense rank
+    is computed over the distinct review counts (at most sqrt(2N) values for N reviews) and
+    joined back by count, so no step pulls every profile into one partition."""
+    shared_dir(reviews.sparkSession)
+    per_profile = reviews.groupBy("profile").agg(F.count(F.lit(1)).alias("reviews")).checkpoint(eager=True)
+    total = per_profile.agg(F.sum("reviews")).first()[0] or 0
     levels = per_profile.select("reviews").distinct()
     ranks = levels.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("reviews").desc())))
-    total = reviews.agg(F.count(F.lit(1))).first()[0]
     return per_profile.join(ranks, "reviews").select(
         "profile", "reviews", "rank", (F.col("reviews") / F.lit(total)).alias("share")
     )

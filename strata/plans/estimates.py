@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.sketches import approx_distinct, bernoulli_sample, distinct_sketch, merge_sketches
+from strata.session import shared_dir
 
 
 def distinct_reviewers_per_title(reviews: DataFrame) -> DataFrame:
@@ -35,10 +36,11 @@ def heavy_hitter_titles(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """Titles holding at least `share` of all reviews, with their counts.
 
     Map-side partial aggregation already reduces every task to one row per title before the
-    shuffle, so the counts are exact at the cost a frequency sketch would have; the total is a
-    single scalar."""
-    counts = reviews.groupBy("anime_id").agg(F.count(F.lit(1)).alias("count_est"))
-    total = reviews.agg(F.count(F.lit(1))).first()[0]
+    shuffle, so the counts are exact at the cost a frequency sketch would have. The per-title
+    counts are checkpointed once and the total is summed from them."""
+    shared_dir(reviews.sparkSession)
+    counts = reviews.groupBy("anime_id").agg(F.count(F.lit(1)).alias("count_est")).checkpoint(eager=True)
+    total = counts.agg(F.sum("count_est")).first()[0] or 0
     return counts.where(F.col("count_est") >= F.lit(share * total))
 
 

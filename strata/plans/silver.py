@@ -84,9 +84,9 @@ def with_subscores(df: DataFrame, scores: str = "scores") -> DataFrame:
     The dict is parsed into one struct column first and the fields are read in a second
     projection, so each text is parsed once rather than once per key."""
     parsed = df.withColumn("_subscores", parse_dict_text(scores, list(SUBSCORE_COLUMNS)))
-    keep = [c for c in df.columns if c != scores]
+    others = [c for c in df.columns if c != scores]
     return parsed.select(
-        *keep,
+        *others,
         *[
             whole_number(F.col("_subscores")[key], "int").alias(name)
             for key, name in SUBSCORE_COLUMNS.items()
@@ -94,8 +94,9 @@ def with_subscores(df: DataFrame, scores: str = "scores") -> DataFrame:
     )
 
 
-def cleaned_reviews(survivors: DataFrame) -> DataFrame:
-    """Deduplicated reviews with trimmed text and parsed sub-scores, before the reference check."""
+def cleaned_reviews(survivors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated reviews with trimmed text and parsed sub-scores, before the reference check.
+    Columns named in `keep` are carried through unchanged after the silver columns."""
     base = survivors.select(
         "review_id",
         F.trim("profile").alias("profile"),
@@ -103,6 +104,7 @@ def cleaned_reviews(survivors: DataFrame) -> DataFrame:
         F.trim("text").alias("text"),
         F.col("score").cast("double").alias("review_score"),
         "scores",
+        *keep,
     )
     return with_subscores(base)
 

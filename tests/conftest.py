@@ -6,16 +6,14 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from strata.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("strata-tests", cores="4")
-    yield session
+    from strata.session import local_session
+
+    return local_session("strata-tests", cores="4")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    root = os.environ["TEST_DATA_DIR"]
-    return Path(root)
+    return Path(os.environ["TEST_DATA_DIR"])

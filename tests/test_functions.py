@@ -88,6 +88,7 @@ def test_list_text(spark):
     assert got == [["Action", "Slice of Life"], [""], None, ["Cooking", "Food"], ["Its"]]
 
 
+# Made-up sub-score dict texts, some deliberately broken.
 SCORES = [
     ("{'Overall': '8', 'Story': 7, 'Animation': '7.5', 'Sound': 'N/A', 'Character': '', 'Enjoyment': '9'}",
      (8, 7, None, None, None, 9)),
