@@ -12,7 +12,7 @@ from strata.functions.dates import date_range_texts, parse_strict_date
 from strata.functions.dates import age_in_years
 from strata.operators.dedup import keep_first_per_key, number_per_key, value_order
 from strata.plans import bronze, gold, silver
-from strata.plans.sources import load_export, load_table
+from strata.plans.sources import load_events, load_export
 
 LOAD_TIME = bronze.DEFAULT_LOAD_TIME
 AS_OF = silver.DEFAULT_AS_OF
@@ -130,11 +130,11 @@ def event_order() -> list:
 
 def latest_event_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest event of each user, ties broken on the remaining columns."""
-    events = load_table(spark, source_dir, "events")
+    events = load_events(spark, source_dir)
     return keep_first_per_key(events, ["user_id"], event_order())
 
 
 def events_newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's events numbered from newest to oldest, NULL times last."""
-    events = load_table(spark, source_dir, "events")
+    events = load_events(spark, source_dir)
     return number_per_key(events, ["user_id"], event_order()).select("event_id", "user_id", "ts", "rn")

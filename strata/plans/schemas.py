@@ -60,6 +60,17 @@ REVIEW_FEED = StructType(
     ]
 )
 
+EVENTS = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+        StructField("props", StringType()),
+    ]
+)
+
 # Export name -> (schema, CSV dialect is multiline)
 EXPORTS = {
     "animes": (TITLES_EXPORT, True),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.schemas import EXPORTS, REVIEW_FEED
+from strata.plans.schemas import EVENTS, EXPORTS, REVIEW_FEED
 from strata.sources.exports import read_export
 
 
@@ -28,6 +28,11 @@ def load_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export(spark, export_path(source_dir, "review_feed"), REVIEW_FEED)
 
 
+def load_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event table with its declared schema."""
+    return read_export(spark, export_path(source_dir, "events"), EVENTS)
+
+
 def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Any other Parquet table of the folder, as stored."""
     return spark.read.parquet(export_path(source_dir, name))

@@ -39,8 +39,8 @@ def write_csv(df: DataFrame, path: str, multiline: bool) -> None:
 def read_export(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", multiline: bool = True
 ) -> DataFrame:
-    """Reads one export as `fmt` ('parquet' or 'csv'), returning exactly the declared columns."""
+    """Reads one export as `fmt` ('parquet' or 'csv') with the declared schema; nothing is
+    inferred, which also spares a footer scan per file when the job is planned."""
     if fmt == "csv":
         return read_csv(spark, path, schema, multiline)
-    df = spark.read.format(fmt).load(path)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).format(fmt).load(path)

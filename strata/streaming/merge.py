@@ -13,6 +13,8 @@ partition overwrite), so the cost of a merge follows the batch, not the table.
 * Every bucket records the last micro-batch applied to it. A micro-batch replayed after a
   failure skips KPI buckets it already moved, and recomputes the same differences for the
   rest, because silver is written last.
+* Rows that overwrite the buckets they were computed from are checkpointed to the shared
+  checkpoint folder first, so the write never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -109,7 +111,7 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
     ).where(F.col("review_id").isNotNull())
     landed = keep_first_per_key(landed, ["review_id"], [F.col("version").desc()])
     incoming = _checked(landed, profiles, titles).withColumn("bucket", _bucket("review_id", targets.buckets))
-    incoming = incoming.checkpoint(eager=True)
+    incoming = incoming.cache()
     review_buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if not review_buckets:
         return
@@ -123,7 +125,7 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
     delta = _contributions(added, 1).unionByName(_contributions(replaced, -1))
     delta = delta.groupBy("anime_id").agg(*[F.sum(c).alias(c) for c in delta.columns if c != "anime_id"])
     delta = delta.where(F.col("anime_id").isNotNull()).withColumn("bucket", _bucket("anime_id", targets.buckets))
-    delta = delta.checkpoint(eager=True)
+    delta = delta.cache()
     new_silver = winners.drop("_new").withColumn("epoch", F.lit(epoch_id).cast("bigint")).checkpoint(eager=True)
 
     title_buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
@@ -149,6 +151,8 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
             out = kept.unionByName(marker).withColumn("epoch", F.lit(epoch_id).cast("bigint")).checkpoint(eager=True)
             _write_buckets(out, targets.kpi_path)
     _write_buckets(new_silver, targets.silver_path)
+    incoming.unpersist()
+    delta.unpersist()
 
 
 def merge_stream(
