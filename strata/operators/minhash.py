@@ -2,11 +2,12 @@
 
 Texts with identical shingle sets are collapsed first, so the signatures and the banded
 self-join run over distinct sets only. Each signature value is the minimum of a seeded 64-bit
-hash over the set; bands of `rows` values are hashed into bucket keys, and sets sharing a
+hash over the set, computed by one grouped aggregation; bands of `rows` values are hashed into bucket keys, and sets sharing a
 bucket in any band become candidates. Candidates are re-scored exactly (intersection over
 union of their hashed shingle sets) and kept at or above the threshold, so no reported pair is
 below it; the banding sets the recall (for 16 bands of 4 rows, a pair at Jaccard 0.9 is a
-candidate with probability above 0.9999).
+candidate with probability above 0.9999). The shingle sets are checkpointed once, as every
+later step reads them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def shingles(words: Column, k: int) -> Column:
     """Distinct hashed k-word shingles; fewer than k words make one shingle of all of them."""
@@ -25,13 +28,15 @@ def shingles(words: Column, k: int) -> Column:
     return F.array_distinct(F.transform(windows, lambda s: F.xxhash64(s)))
 
 
-def signature_bands(shingle_set: Column, bands: int, rows: int) -> Column:
-    """Array of `bands` bucket keys from a MinHash signature of length bands * rows."""
-    def seeded(seed: int):
-        return lambda s: F.xxhash64(s, F.lit(seed))
-
-    mins = [F.array_min(F.transform(shingle_set, seeded(i))) for i in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)])
+def signature_bands(sets: DataFrame, key: str, shingle_col: str, bands: int, rows: int) -> DataFrame:
+    """(key, band, bucket) for each set: a MinHash signature of bands * rows seeded hashes,
+    taken as one aggregation over the exploded shingles (code-generated and combined per
+    task before the shuffle), with each band of `rows` values hashed into a bucket key."""
+    exploded = sets.select(key, F.explode(shingle_col).alias("_s"))
+    size = bands * rows
+    mins = exploded.groupBy(key).agg(*[F.min(F.xxhash64("_s", F.lit(i))).alias(f"_m{i}") for i in range(size)])
+    keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]) for b in range(bands)])
+    return mins.select(key, F.posexplode(keys).alias("band", "bucket"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -53,11 +58,10 @@ def near_duplicate_pairs(
     sets = docs.where(F.col(id_col).isNotNull() & F.col(words_col).isNotNull()).select(
         F.col(id_col).alias("doc"), shingles(F.col(words_col), k).alias("sh")
     )
-    sets = sets.withColumn("set_key", F.xxhash64(F.array_sort("sh")))
-    distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    buckets = distinct_sets.select(
-        "set_key", F.posexplode(signature_bands(F.col("sh"), bands, rows)).alias("band", "bucket")
-    )
+    shared_dir(docs.sparkSession)
+    sets = sets.withColumn("set_key", F.xxhash64(F.array_sort("sh"))).checkpoint(eager=True)
+    distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
+    buckets = signature_bands(distinct_sets, "set_key", "sh", bands, rows)
     left = buckets.select(F.col("set_key").alias("a"), "band", "bucket")
     right = buckets.select(F.col("set_key").alias("b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
