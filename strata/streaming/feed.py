@@ -126,20 +126,21 @@ def first_seen(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQu
 # Hourly activity ------------------------------------------------------------------------------
 
 HOURLY_OUTPUT = (
-    "window_start timestamp_ntz, window_end timestamp_ntz, anime_uid bigint, versions bigint, mean_score double"
+    "window_start timestamp_ntz, anime_uid bigint, salt int, versions bigint, score_sum double, scored bigint"
 )
 HOURLY_STATE = "versions long, score_sum double, scored long, seen array<string>"
 HOUR_MICROS = 3600 * 1_000_000
+SALTS = 16
 
 
 def _window_update(watermarked: bool):
-    """Per (hour, title) state: counts, score sum and the (uid, batch_id) pairs already counted,
-    so a repeated delivery adds nothing. With a watermark, rows of a window whose end is at or
-    before the step's watermark are dropped, and the state is released once the watermark
-    passes the window end."""
+    """Per (hour, title, salt) state: counts, score sum and the (uid, batch_id) pairs already
+    counted, so a repeated delivery adds nothing. With a watermark, rows of a window whose end
+    is at or before the step's watermark are dropped, and the state is released once the
+    watermark passes the window end."""
 
     def update(key, frames, state):
-        window_start, anime_uid = key
+        window_start, anime_uid, salt = key
         start_us = int(pd.Timestamp(window_start).value // 1000)
         end_us = start_us + HOUR_MICROS
         if state.hasTimedOut:
@@ -164,34 +165,38 @@ def _window_update(watermarked: bool):
         state.update((versions, score_sum, scored, sorted(seen)))
         if watermarked:
             state.setTimeoutTimestamp(end_us // 1000)
-        end = pd.Timestamp(window_start) + pd.Timedelta(hours=1)
         yield pd.DataFrame(
             {
                 "window_start": [pd.Timestamp(window_start)],
-                "window_end": [end],
                 "anime_uid": pd.array([anime_uid], dtype="Int64"),
+                "salt": pd.array([salt], dtype="Int32"),
                 "versions": pd.array([versions], dtype="Int64"),
-                "mean_score": pd.array([score_sum / scored if scored else None], dtype="Float64"),
+                "score_sum": pd.array([score_sum], dtype="Float64"),
+                "scored": pd.array([scored], dtype="Int64"),
             }
         )
 
     return update
 
 
-def _hourly(stream: DataFrame, watermark: str | None) -> DataFrame:
+def _hourly(stream: DataFrame, watermark: str | None, salts: int = SALTS) -> DataFrame:
+    """Window state keyed by (hour, title, salt): the salt, a hash of the uid, splits a busy
+    title's hour over `salts` independent state entries and tasks, and keeps every copy of a
+    uid in the same entry so repeated deliveries are still recognised."""
     events = stream.where(F.col("written_at").isNotNull()).select(
         "uid",
         "batch_id",
         "anime_uid",
         "score",
         F.date_trunc("hour", F.col("written_at")).alias("window_start"),
+        F.pmod(F.xxhash64("uid"), F.lit(salts)).cast("int").alias("salt"),
         as_instant(F.col("written_at")).alias("event_time"),
     )
     timeout = "NoTimeout"
     if watermark is not None:
         events = events.withWatermark("event_time", watermark)
         timeout = "EventTimeTimeout"
-    return events.groupBy("window_start", "anime_uid").applyInPandasWithState(
+    return events.groupBy("window_start", "anime_uid", "salt").applyInPandasWithState(
         _window_update(watermark is not None), HOURLY_OUTPUT, HOURLY_STATE, "update", timeout
     )
 
@@ -210,7 +215,7 @@ def hourly_title_activity(
     stream: DataFrame, out_path: str, checkpoint: str, watermark: str | None = None
 ) -> StreamingQuery:
     """Versions and mean score per title and hour of writing, kept in the state store and
-    emitted as updates to an append-only changelog (see `read_changelog`).
+    emitted as updates to an append-only changelog (see `read_hourly_activity`).
 
     Without a watermark every late row counts and window state is kept. With one (such as
     "2 hours"), a window closes once its end is at or before the watermark: later rows for it
@@ -219,12 +224,28 @@ def hourly_title_activity(
 
 
 def read_changelog(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The latest value of every key in a changelog folder written by `hourly_title_activity`."""
+    """The latest value of every key in a changelog folder."""
     log = spark.read.parquet(out_path)
     latest = keep_first_per_key(log, keys, [F.col("epoch").desc()])
     return latest.drop("epoch")
 
 
+def read_hourly_activity(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final hourly activity per title from the changelog of `hourly_title_activity`: the
+    latest state of each salt, summed per window and title."""
+    latest = read_changelog(spark, out_path, ["window_start", "anime_uid", "salt"])
+    per_window = latest.groupBy("window_start", "anime_uid").agg(
+        F.sum("versions").alias("versions"), F.sum("score_sum").alias("score_sum"), F.sum("scored").alias("scored")
+    )
+    return per_window.select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "anime_uid",
+        "versions",
+        F.try_divide(F.col("score_sum"), F.col("scored")).alias("mean_score"),
+    )
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Processes everything landed so far, then stops the query."""
     try:
