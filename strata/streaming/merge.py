@@ -102,7 +102,9 @@ def seed(export_survivors: DataFrame, profiles: DataFrame, titles: DataFrame, ta
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: DataFrame, targets: MergeTargets) -> None:
-    """Merges one micro-batch of landed feed rows into both targets."""
+    """Merges one micro-batch of landed feed rows into both targets. A micro-batch may hold
+    several landed batches; within it the highest batch id of each review wins, exactly as if
+    the batches were merged one after another."""
     spark = batch.sparkSession
     shared_dir(spark)
     landed = batch.dropDuplicates(["uid", "batch_id"]).select(
