@@ -4,7 +4,6 @@ and returns what it wrote, read back from the tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans import pipeline, silver
 from strata.plans.bronze import bronze_titles

@@ -212,3 +212,34 @@ def merged_silver_reviews(
     checked exactly as silver reviews."""
     cleaned = silver.cleaned_reviews(current_versions(export_survivors, feed))
     return enforce_references(cleaned, [(profiles, "profile", "profile"), (titles, "anime_id", "anime_id")])
+
+
+def merge_log(export_survivors: DataFrame, feed: DataFrame, profiles: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per landed batch, what merging it does to silver reviews: versions that insert a review
+    (none was present before), replace a present one, remove one (the new version fails the
+    profile or title check) or are rejected (neither present). The version in effect before a
+    batch is the review's latest earlier version: an earlier batch or the export."""
+    landed = distinct_versions(feed).select(
+        F.col("uid").alias("review_id"), "profile", "anime_uid", "batch_id", "landed_at"
+    )
+    versions = export_survivors.where(F.col("review_id").isNotNull()).select(
+        "review_id", "profile", F.col("anime_id").alias("anime_uid"), F.lit(-1).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+    ).unionByName(landed)
+    known_p = profiles.select(F.col("profile").alias("_p")).where(F.col("_p").isNotNull()).withColumn("_pk", F.lit(1))
+    known_t = titles.select(F.col("anime_id").alias("_t")).where(F.col("_t").isNotNull()).withColumn("_tk", F.lit(1))
+    flagged = (
+        versions.withColumn("_trimmed", F.trim("profile"))
+        .join(known_p, F.col("_trimmed") == F.col("_p"), "left")
+        .join(known_t, F.col("anime_uid") == F.col("_t"), "left")
+        .withColumn("present", F.col("_pk").isNotNull() & F.col("_tk").isNotNull())
+    )
+    before = F.lag("present").over(Window.partitionBy("review_id").orderBy("batch_id"))
+    steps = flagged.withColumn("was", F.coalesce(before, F.lit(False))).where(F.col("batch_id") >= 0)
+    return steps.groupBy("batch_id").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.when(~F.col("was") & F.col("present"), 1)).alias("inserted"),
+        F.count(F.when(F.col("was") & F.col("present"), 1)).alias("replaced"),
+        F.count(F.when(F.col("was") & ~F.col("present"), 1)).alias("removed"),
+        F.count(F.when(~F.col("was") & ~F.col("present"), 1)).alias("rejected"),
+    )
