@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import pandas as pd
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,11 +39,6 @@ def as_instant(col: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(_EPOCH)), col))
 
 
-def as_wall_clock(col: Column) -> Column:
-    """The inverse of `as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.to_timestamp_ntz(F.lit(_EPOCH)))
-
-
 def _start(
     df: DataFrame,
     checkpoint: str,
@@ -91,7 +87,7 @@ def ingest_bronze_feed(stream: DataFrame, table_path: str, checkpoint: str) -> S
         )
         try:
             existing = spark.read.parquet(table_path)
-        except Exception:
+        except AnalysisException:
             existing = None
         if existing is not None:
             days = rows.select("landing_day").distinct()

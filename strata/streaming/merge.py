@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +76,7 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 def _read(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
     try:
         existing = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
     return existing.where(F.col("bucket").isin(buckets))
 
