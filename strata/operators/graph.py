@@ -53,6 +53,7 @@ def weighted_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 10_000,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank over directed weighted edges (give both directions for an undirected graph).
     Each node passes its rank to its out-neighbours in proportion to edge weight; teleport is
@@ -66,20 +67,29 @@ def weighted_pagerank(
         .select(F.col(src).alias("node"), F.col(dst).alias("to"), (F.col(weight) / F.col("_w")).alias("share"))
         .checkpoint(eager=True)
     )
-    nodes = links.select("node").distinct()
+    nodes = links.select("node").distinct().checkpoint(eager=True)
     n = nodes.count()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     teleport = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        passed = links.join(ranks, "node").groupBy("to").agg(F.sum(F.col("rank") * F.col("share")).alias("r"))
-        new_ranks = nodes.join(passed, nodes["node"] == passed["to"], "left").select(
+
+    def step(current: DataFrame) -> DataFrame:
+        passed = links.join(current, "node").groupBy("to").agg(F.sum(F.col("rank") * F.col("share")).alias("r"))
+        return nodes.join(passed, nodes["node"] == passed["to"], "left").select(
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("r", F.lit(0.0))).alias("rank")
         )
-        new_ranks = _cut(new_ranks, round_no)
-        moved = new_ranks.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+
+    # Rounds run in groups; only the last round of a group is compared with the one before it,
+    # which saves a job per round. Each group ends in a checkpoint that cuts the lineage.
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        before = ranks.checkpoint(eager=True)
+        ranks = step(before).checkpoint(eager=True)
+        rounds += check_every
+        moved = ranks.join(before.withColumnRenamed("rank", "old"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
-        ranks = new_ranks
         if moved is None or moved <= tolerance:
             break
     return ranks
