@@ -93,3 +93,27 @@ def test_daily_genre_average_counts_missing_days_as_zero(spark):
     assert got[("Action", "2021-01-12")] == (1, round(3 / 7, 9))
     assert got[("Action", "2021-01-19")] == (1, round(1 / 7, 9))
     assert ("Comedy", "2021-01-11") not in got and len(got) == 6
+
+
+def test_archive_rewrites_only_the_days_written(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from strata.plans.feed import read_archive, write_archive
+    from strata.plans.sources import load_feed
+    from strata.session import fresh_path
+
+    feed = load_feed(spark, str(data_dir / "sf0.01"))
+    path = fresh_path(spark, "archive")
+    write_archive(feed, path)
+    before = read_archive(spark, path)
+    days = sorted(r[0] for r in before.select("landing_day").distinct().collect())
+    assert len(days) >= 2 and before.count() == feed.dropDuplicates(["uid", "batch_id"]).count()
+    target = days[0]
+    changed = feed.where(F.to_date("landed_at") == F.lit(target)).withColumn("text", F.lit("rewritten")).limit(3)
+    write_archive(changed, path)
+    after = read_archive(spark, path)
+    assert after.where(F.col("landing_day") == F.lit(target)).count() == 3
+    assert after.where(F.col("landing_day") == F.lit(target)).where(F.col("text") != "rewritten").count() == 0
+    others_before = before.where(F.col("landing_day") != F.lit(target))
+    others_after = after.where(F.col("landing_day") != F.lit(target))
+    assert others_before.exceptAll(others_after).count() == 0 and others_after.exceptAll(others_before).count() == 0
