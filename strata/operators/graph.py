@@ -18,6 +18,8 @@ CHECKPOINT_EVERY = 5
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
+    """Every few rounds a reliable checkpoint; in between, a cached copy that the caller
+    releases once the next round is computed."""
     if round_no % CHECKPOINT_EVERY == 0:
         return df.checkpoint(eager=True)
     return df.cache()
@@ -38,6 +40,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         changed = new_right.join(right_labels.withColumnRenamed("label", "old"), right).where(
             F.col("label") != F.col("old")
         ).limit(1).count()
+        right_labels.unpersist()
         right_labels = new_right
         if changed == 0:
             break
