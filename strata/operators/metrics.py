@@ -25,8 +25,9 @@ def overlap_count(
     a: DataFrame, b: DataFrame, key: str, item: str, name: str = "overlap"
 ) -> DataFrame:
     """Per `key`, the distinct `item` values present in both `a` and `b`; keys with no overlap
-    are absent. Both sides are reduced to distinct pairs before the join."""
+    are absent. `a` is reduced to distinct pairs before the join; `b` only needs to hold the
+    pairs (repeats are harmless in a semi join)."""
     pairs_a = a.select(key, item).where(F.col(key).isNotNull() & F.col(item).isNotNull()).distinct()
-    pairs_b = b.select(key, item).where(F.col(key).isNotNull() & F.col(item).isNotNull()).distinct()
+    pairs_b = b.select(key, item).where(F.col(key).isNotNull() & F.col(item).isNotNull())
     both = pairs_a.join(pairs_b, [key, item], "left_semi")
     return both.groupBy(key).agg(F.count(item).alias(name))
