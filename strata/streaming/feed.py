@@ -1,9 +1,9 @@
 """Streaming jobs over a landing folder that receives one file per delivered review batch.
 
-The source is a file stream with the declared feed schema that takes one file per trigger, so
-every landed delivery is one micro-batch, processed in landing order. Progress and operator
-state live in each query's checkpoint folder, so a stopped query resumes where it left off:
-nothing is lost and nothing is counted twice.
+The source is a file stream with the declared feed schema that takes a bounded number of files
+per trigger (one by default, so every landed delivery is one micro-batch), processed in landing
+order. Progress and operator state live in each query's checkpoint folder, so a stopped query
+resumes where it left off: nothing is lost and nothing is counted twice.
 """
 
 from __future__ import annotations
