@@ -13,6 +13,8 @@ from strata.functions.dates import age_in_years
 from strata.operators.dedup import keep_first_per_key, number_per_key, value_order
 from strata.plans import bronze, gold, silver
 from strata.plans.sources import load_events, load_export
+from strata.session import fresh_path
+from strata.sources.tables import replace_table
 
 LOAD_TIME = bronze.DEFAULT_LOAD_TIME
 AS_OF = silver.DEFAULT_AS_OF
@@ -138,3 +140,56 @@ def events_newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's events numbered from newest to oldest, NULL times last."""
     events = load_events(spark, source_dir)
     return number_per_key(events, ["user_id"], event_order()).select("event_id", "user_id", "ts", "rn")
+
+
+def publish(df: DataFrame, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Writes `df` as a guarded full replacement of table `layer.name` at a new location under
+    the shared directory, registered by name, and returns the table read back."""
+    spark = df.sparkSession
+    table = f"{layer}.{name}"
+    replace_table(df, table, f"{fresh_path(spark, 'tables')}/{layer}/{name}", fmt)
+    return spark.table(table)
+
+
+def publish_bronze_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(ingest_titles(spark, source_dir), "bronze", "animes")
+
+
+def publish_bronze_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(ingest_profiles(spark, source_dir), "bronze", "profiles")
+
+
+def publish_bronze_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(ingest_reviews(spark, source_dir), "bronze", "reviews")
+
+
+def publish_silver_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(titles_transformed(spark, source_dir), "silver", "animes_transformed")
+
+
+def publish_silver_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(profiles_transformed(spark, source_dir), "silver", "profiles_transformed")
+
+
+def publish_silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(reviews_transformed(spark, source_dir), "silver", "reviews_transformed")
+
+
+def publish_title_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(title_genres(spark, source_dir), "silver", "animes_genres")
+
+
+def publish_profile_favorites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(profile_favorites(spark, source_dir), "silver", "animes_favorites_users")
+
+
+def publish_title_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(title_kpis(spark, source_dir), "gold", "anime_kpis")
+
+
+def publish_genre_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(genre_summary(spark, source_dir), "gold", "genre_trends")
+
+
+def publish_profile_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish(profile_engagement(spark, source_dir), "gold", "user_engagement")
