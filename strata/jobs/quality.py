@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_range_texts, parse_strict_date
-from strata.jobs.medallion import AS_OF, bronze_tables
+from strata.jobs.medallion import AS_OF, bronze_tables, publish
 from strata.plans import gold, quality, silver
 from strata.plans.sources import load_exports
 
@@ -20,11 +20,13 @@ def _silver_parts(spark: SparkSession, source_dir: str):
 
 
 def orphan_reviews_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated reviews dropped by the silver reference check, with the reason."""
+    """Deduplicated reviews dropped by the silver reference check, with the reason, written to
+    the quarantine table `quarantine.orphan_reviews` and read back."""
     _, t_surv, p_surv, r_surv = _silver_parts(spark, source_dir)
-    return quality.orphan_reviews(
+    orphans = quality.orphan_reviews(
         silver.cleaned_reviews(r_surv), silver.silver_profiles(p_surv, AS_OF), silver.silver_titles(t_surv)
     )
+    return publish(orphans, "quarantine", "orphan_reviews")
 
 
 def conflicting_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
