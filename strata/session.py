@@ -25,9 +25,12 @@ LOCAL_CONF = {
 
 
 def local_session(app: str = "strata", cores: str = "*", **conf: str) -> SparkSession:
-    """A local session with small shuffle sizes, UTC time and no web UI."""
+    """A local session with small shuffle sizes, UTC time, no web UI, and its catalog's
+    database folders in a temporary folder rather than the working directory."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in {**LOCAL_CONF, **conf}.items():
+    settings = {**LOCAL_CONF, **conf}
+    settings.setdefault("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="strata-warehouse-"))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
