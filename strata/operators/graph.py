@@ -28,7 +28,8 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """Connected components of the graph whose edges join `left` nodes to numeric `right`
     nodes. Returns (left labels, right labels), each node labelled by the smallest `right`
-    value in its component. Labels are propagated right -> left -> right until none changes."""
+    value in its component. Labels are propagated right -> left -> right, with pointer jumping
+    among `right` labels, until none changes."""
     shared_dir(edges.sparkSession)
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     links = links.checkpoint(eager=True)
@@ -36,6 +37,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     for round_no in range(1, max_rounds + 1):
         left_labels = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
         new_right = links.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's label, which stays in the component
+        # and roughly halves the remaining distance to the component minimum each round.
+        hops = new_right.select(F.col(right).alias("label"), F.col("label").alias("_hop"))
+        new_right = new_right.join(hops, "label", "left").select(
+            right, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         new_right = _cut(new_right, round_no)
         changed = new_right.join(right_labels.withColumnRenamed("label", "old"), right).where(
             F.col("label") != F.col("old")

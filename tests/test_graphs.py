@@ -64,3 +64,18 @@ def test_pagerank_matches_power_iteration(spark, data_dir):
     for v in nodes:
         assert abs(got[v]["rank"] - r[index[v]]) < 1e-8
         assert got[v]["degree"] == sum(1 for (a, _b) in weight if a == v)
+
+
+def test_components_on_long_chains_and_islands(spark):
+    from strata.operators.graph import bipartite_components
+
+    # Made-up review links: a chain of 60 titles joined by one profile per neighbouring pair,
+    # entered from the high end, plus a separate island.
+    edges = [(f"p{i}", 100 + i) for i in range(60)] + [(f"p{i}", 101 + i) for i in range(60)]
+    edges += [("solo", 7), ("solo", 9), ("other", 9)]
+    df = spark.createDataFrame(edges, "profile string, anime_id bigint")
+    profiles, titles = bipartite_components(df, "profile", "anime_id")
+    t = {r[0]: r[1] for r in titles.collect()}
+    p = {r[0]: r[1] for r in profiles.collect()}
+    assert all(t[100 + i] == 100 for i in range(61)) and t[7] == 7 and t[9] == 7
+    assert all(p[f"p{i}"] == 100 for i in range(60)) and p["solo"] == 7 and p["other"] == 7
