@@ -64,3 +64,19 @@ def test_overlap_counts_distinct_items(spark):
     b = spark.createDataFrame([("p", 1), ("p", 1), ("p", 5), ("q", 4), (None, 1)], "k string, i bigint")
     got = {r[0]: r[1] for r in overlap_count(a, b, "k", "i").collect()}
     assert got == {"p": 1}
+
+
+def test_numbering_of_a_dominant_key_matches_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(3)
+    # Made-up events: key 1 holds most rows; repeated times, NULL times and a NULL key.
+    rows = [(1, rng.choice([None, *range(50)]), rng.randint(0, 3)) for _ in range(3000)]
+    rows += [(k, rng.randint(0, 9), 0) for k in range(2, 40) for _ in range(5)] + [(None, 1, 0), (None, 2, 1)]
+    df = spark.createDataFrame(rows, "k bigint, ts int, v int").repartition(16)
+    order = [F.col("ts").desc_nulls_last(), F.col("v").asc_nulls_last()]
+    got = number_per_key(df, ["k"], order)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
