@@ -313,17 +313,19 @@ def repeat_reviewers(reviews: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_texts(reviews: DataFrame) -> DataFrame:
-    """Non-empty review texts held by more than one review, with titles and profiles spanned."""
+    """Non-empty review texts held by more than one review, with titles and profiles spanned.
+
+    Rows are grouped by a SHA-256 digest of the text rather than the text itself: the distinct
+    counts make Spark repeat each row's group key once per counted column before the shuffle,
+    and a 32-byte digest keeps those copies small; the text is carried once per group."""
     texts = reviews.where(F.col("text").isNotNull() & (F.col("text") != ""))
-    return (
-        texts.groupBy("text")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.count_distinct("anime_id").alias("titles"),
-            F.count_distinct("profile").alias("profiles"),
-        )
-        .where(F.col("reviews") > 1)
+    grouped = texts.groupBy(F.sha2(F.col("text"), 256).alias("_digest")).agg(
+        F.first("text").alias("text"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("anime_id").alias("titles"),
+        F.count_distinct("profile").alias("profiles"),
     )
+    return grouped.where(F.col("reviews") > 1).select("text", "reviews", "titles", "profiles")
 
 
 def review_count_percentile_by_year(titles: DataFrame, reviews: DataFrame) -> DataFrame:
