@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.references import reference_failures
@@ -24,18 +24,32 @@ def orphan_reviews(cleaned: DataFrame, profiles: DataFrame, titles: DataFrame) -
     return failed.select("review_id", "profile", "anime_id", reason.alias("reason"))
 
 
+def _record_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of a record's columns as JSON. Equal records give equal digests (NULLs equal,
+    -0.0 equal to 0.0, NaN equal to NaN, as when grouping), and the shuffle carries 32 bytes
+    instead of the whole record."""
+    types = dict(df.dtypes)
+    fields = []
+    for c in columns:
+        col = F.col(c)
+        if types[c] in ("double", "float"):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        fields.append(col.alias(c))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def conflicting_duplicates(exports: dict[str, tuple[DataFrame, str, bool]]) -> DataFrame:
     """Keys held by more than one record, per export: records and distinct versions (all other
     exported columns compared, NULLs equal). Each entry maps a table name to (export, key
     column, trim the key).
 
-    Versions are counted in two aggregation steps (per key and version, then per key), which
-    keeps partial aggregation on both and avoids a distinct-count expansion."""
+    Versions are counted in two aggregation steps (per key and record digest, then per key),
+    which keeps partial aggregation on both and avoids a distinct-count expansion."""
     parts = []
     for table, (df, key, trim) in exports.items():
         k = F.trim(F.col(key)) if trim else F.col(key)
         others = [c for c in df.columns if c != key]
-        versions = df.select(k.cast("string").alias("key_text"), F.struct(*others).alias("_v"))
+        versions = df.select(k.cast("string").alias("key_text"), _record_digest(df, others).alias("_v"))
         per_version = versions.groupBy("key_text", "_v").agg(F.count(F.lit(1)).alias("n"))
         per_key = per_version.groupBy("key_text").agg(
             F.sum("n").alias("records"), F.count(F.lit(1)).alias("versions")

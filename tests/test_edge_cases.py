@@ -88,3 +88,19 @@ def test_ragged_csv_pads_and_nulls(spark):
         (2, "bob", None, None, None, None, None),
         (None, "cy", 6, "t", None, "s", "l"),
     ]
+
+
+def test_version_counting_treats_nan_zero_and_nulls_like_grouping(spark):
+    from strata.plans.quality import conflicting_duplicates
+
+    # Made-up records: repeated NaN, signed zeros, NULLs in different columns, and a real change.
+    rows = [
+        (1, float("nan"), "a", None), (1, float("nan"), "a", None),
+        (2, 0.0, "a", None), (2, -0.0, "a", None),
+        (3, 1.0, None, "a"), (3, 1.0, "a", None),
+        (4, 1.0, "a", None), (4, 2.0, "a", None), (4, 2.0, "a", None),
+        (5, 1.0, "x", None),
+    ]
+    df = spark.createDataFrame(rows, "uid bigint, v double, s string, t string")
+    got = {r["key_text"]: (r["records"], r["versions"]) for r in conflicting_duplicates({"t": (df, "uid", False)}).collect()}
+    assert got == {"1": (2, 1), "2": (2, 1), "3": (2, 2), "4": (3, 2)}
