@@ -38,8 +38,19 @@ def local_session(app: str = "strata", cores: str = "*", **conf: str) -> SparkSe
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; sets a local one only when none is configured."""
-    sc = spark.sparkContext
+    """The session's checkpoint directory; sets a local one only when none is configured.
+
+    Sessions without a reachable SparkContext (Spark Connect) must name it in
+    `spark.checkpoint.dir`."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this session")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
