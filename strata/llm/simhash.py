@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.components import components, thinned
 from strata.llm.tables import id_and_text, saved
-from strata.operators.graph import bipartite_components
 
 SEED = 42
 PIVOTS = 16
@@ -81,8 +81,8 @@ def _pivot_table(bits: Column) -> list[Column]:
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4, shared_blocks: int = 3) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints, a < b, that differ in `max_bits` bits at most.
-    `distinct` has the column bits. More shared blocks make more and smaller candidate groups."""
+    """Pairs (a, b) of distinct fingerprints, a < b, that differ in `max_bits` bits at most; a pair
+    comes once for each combination of blocks it shares. `distinct` has the column bits. More shared blocks make more and smaller candidate groups."""
     masks = F.array(*[F.lit(mask) for mask in _block_masks(max_bits, shared_blocks)])
     table = distinct.select("bits", *_pivot_table(F.col("bits")), F.posexplode(masks).alias("choice", "mask"))
     table = table.select("choice", F.col("bits").bitwiseAND(F.col("mask")).alias("shared"), "bits", "pivots0", "pivots1")
@@ -92,7 +92,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, shared_blocks: int
         x, y = (F.shiftright(F.col(f"{side}.pivots{i // 8}"), 8 * (i % 8)).bitwiseAND(F.lit(127)) for side in "ab")
         near = near & (F.abs(x - y) <= max_bits)
     near = near & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits)
-    return a.join(b, near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b")).distinct()
+    return a.join(b, near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -104,17 +104,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     other columns are ignored; an empty table gives an empty result."""
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
     distinct = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    links = fingerprint_links(distinct, max_bits)
-    ends = saved(
-        links.select(F.concat_ws(":", "a", "b").alias("link"), F.explode(F.array("a", "b")).alias("bits"))
-        .join(distinct, "bits")
-        .where("first_id is not null"),
-        "fingerprint-links",
-    )
-    _, labels = bipartite_components(ends, "link", "first_id")
-    groups = distinct.join(labels.withColumnRenamed("label", "component_id"), "first_id", "left").select(
-        "bits", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    linked = components(thinned(fingerprint_links(distinct, max_bits)))
+    # Components of fingerprints, then the smallest id in each.
+    named = saved(distinct.join(linked, distinct["bits"] == linked["node"], "left").select(
+        "bits", "first_id", F.coalesce("component", "bits").alias("component")), "fingerprint-components")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = named.join(smallest, "component").select("bits", "component_id")
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
