@@ -111,6 +111,7 @@ class PieceCoder:
         """The ids of the best segmentation. Ties go to the longer last piece."""
         piece_of, longest = self.scores.get, self.longest
         base, best, back = 0, [0.0], [(0, 0)]  # states base, base + 1, ...
+        look = 4 * longest  # where to look for a common boundary next
         for end in range(1, len(text) + 1):
             top = None
             for begin in range(end - 1, max(base, end - longest) - 1, -1):
@@ -124,7 +125,7 @@ class PieceCoder:
                     top, came = score, (end - 1, -1)
             best.append(top)
             back.append(came)
-            if end == len(text) or end - base >= 4 * longest and end % longest == 0:
+            if end == len(text) or end == look:
                 # States that a later piece can still extend; at the end only the last one.
                 alive = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
                 while len(alive) > 1:
@@ -142,6 +143,8 @@ class PieceCoder:
                     yield from ids
                 del best[: meeting - base], back[: meeting - base]
                 base = meeting
+                # The wait grows with what stays open, so looking takes time linear in the text.
+                look = end + max(4 * longest, end - base)
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text after a leading space; an empty text has none."""

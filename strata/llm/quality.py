@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.logistic import Logistic, fit_logistic
 from strata.llm.tables import saved
 
+N_FEATURES = 7
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 CAPITALS = np.zeros(256, bool)
@@ -36,7 +37,7 @@ def text_features(text: str) -> list[float]:
     raw = text.encode()
     words = raw.split()
     if not words:
-        return [0.0] * 7
+        return [0.0] * N_FEATURES
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     letters = counts[LETTERS].sum()
     return [
@@ -69,7 +70,7 @@ def train(features: DataFrame, labels: DataFrame, most_rows: int = 50_000) -> Lo
         .select("features", "quality")
         .toPandas()
     )
-    return fit_logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["quality"].to_numpy(float))
+    return fit_logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), N_FEATURES), rows["quality"].to_numpy(float))
 
 
 def _strength(share: str, rows: str) -> Column:

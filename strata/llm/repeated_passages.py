@@ -18,7 +18,7 @@ line loads no task with all its occurrences.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.monotone import Monotone
 from strata.llm.tables import id_and_text
 
 ANCHOR = 24
@@ -112,10 +113,13 @@ def _anchor_packets(length: int, shards: int):
             shard = (hashes >> np.uint64(20)) % np.uint64(shards)
             shard[~asks] = np.uint64(int(ids[0]) % shards)
             for s in np.unique(shard):
-                own = shard == s
+                ask, tell = np.flatnonzero((shard == s) & asks), np.flatnonzero((shard == s) & ~asks)
+                own = np.append(ask, tell)
+                names, number = np.unique(docs[own], return_inverse=True)
                 yield _record(
-                    shard=[int(s)], hashes=[hashes[own].tobytes()], docs=[docs[own].tobytes()], spots=[spots[own].astype("<u4").tobytes()],
-                    known=[several[group[own]].tobytes()], asks=[asks[own].tobytes()],
+                    shard=[int(s)], hashes=[Monotone(hashes[ask], 1 << 64).to_bytes()], names=[names.tobytes()],
+                    docs=[number.astype("<u2" if len(names) < 65536 else "<u4").tobytes()],
+                    spots=[spots[own].astype("<u4").tobytes()], known=[np.packbits(several[group[ask]]).tobytes()],
                 )
 
     return run
@@ -123,16 +127,24 @@ def _anchor_packets(length: int, shards: int):
 
 def _shared_anchors(packets: pd.DataFrame) -> pd.DataFrame:
     """Places of the anchors that several documents have."""
-    column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in packets[name]])
-    hashes, docs, spots = column("hashes", np.uint64), column("docs", np.int64), column("spots", "<u4")
-    known, asks = column("known", bool), column("asks", bool)
+    asked, told = [], []
+    for row in packets.itertuples():
+        hashes, spots, names = Monotone.from_bytes(row.hashes).values(), np.frombuffer(row.spots, "<u4"), np.frombuffer(row.names, np.int64)
+        docs = names[np.frombuffer(row.docs, f"<u{len(row.docs) // len(spots)}")]
+        n = len(hashes)
+        asked.append((hashes, docs[:n], spots[:n], np.unpackbits(np.frombuffer(row.known, np.uint8), count=n).astype(bool)))
+        told.append((docs[n:], spots[n:]))
+    hashes, docs, spots, known = map(np.concatenate, zip(*asked))
     order = np.lexsort((docs, hashes))
-    hashes, docs, spots, known, asks = (x[order] for x in (hashes, docs, spots, known, asks))
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    hashes, docs, spots, known = (x[order] for x in (hashes, docs, spots, known))
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
     last = np.append(first[1:], len(hashes)) - 1
-    shared = (docs[first] != docs[last]) | (np.maximum.reduceat(known & asks, first))
+    shared = docs[first] != docs[last]
+    if len(first):
+        shared |= np.maximum.reduceat(known, first)
     keep = known | np.repeat(shared, last - first + 1)
-    return pd.DataFrame({"doc_id": docs[keep], "spot": spots[keep].astype(np.int32)})
+    docs, spots = (np.concatenate([own[keep], *others]) for own, others in zip((docs, spots), zip(*told)))
+    return pd.DataFrame({"doc_id": docs, "spot": spots.astype(np.int32)})
 
 
 def _snippet_packets(length: int, shards: int):
@@ -152,12 +164,12 @@ def _snippet_packets(length: int, shards: int):
             packets: dict[int, list] = defaultdict(list)
             for i, (snippet, doc, at) in zip(rows.tolist(), parts):
                 if first[snippet] == doc:
-                    packets[int(found.hashes[i] >> np.uint64(20)) % shards].append((snippet, doc, at, len(snippet)))
+                    packets[int(found.hashes[i] >> np.uint64(20)) % shards].append((snippet, int(found.hashes[i] >> np.uint64(1)), doc, at, len(snippet)))
                 else:  # an earlier document of this batch has it all
-                    packets[doc % shards].append((b"", doc, at, len(snippet)))
+                    packets[doc % shards].append((b"", 0, doc, at, len(snippet)))
             for shard, rows_ in packets.items():
-                snippets, docs, ats, sizes = zip(*rows_)
-                yield _record(shard=[shard], snippets=[list(snippets)], docs=[list(docs)], ats=[list(ats)], sizes=[list(sizes)])
+                snippets, anchors, docs, ats, sizes = zip(*rows_)
+                yield _record(shard=[shard], snippets=[list(snippets)], anchors=[list(anchors)], docs=[list(docs)], ats=[list(ats)], sizes=[list(sizes)])
 
     return run
 
@@ -215,16 +227,21 @@ def _repeated_spans(length: int):
     def run(packets: pd.DataFrame) -> pd.DataFrame:
         spans: list[tuple[int, int, int]] = []
         places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for row in zip(packets["snippets"], packets["docs"], packets["ats"], packets["sizes"]):
-            for snippet, doc, at, size in zip(*row):
+        anchor_of: dict[bytes, int] = {}
+        for row in zip(packets["snippets"], packets["anchors"], packets["docs"], packets["ats"], packets["sizes"]):
+            for snippet, anchor, doc, at, size in zip(*row):
                 if snippet:
                     places[bytes(snippet)].append((int(doc), int(at)))
+                    anchor_of[bytes(snippet)] = anchor
                 else:
                     spans.append((int(doc), int(at), int(at + size)))
+        variants = Counter(anchor_of.values())
         texts, owners = [], []
         for snippet, found in places.items():
             first = min(found)[0]
             spans += [(doc, at, at + len(snippet)) for doc, at in found if doc != first]
+            if variants[anchor_of[snippet]] == 1:
+                continue  # no other string has this anchor
             texts.append(snippet)
             owners.append((first, [at for doc, at in found if doc == first]))
         for size, members in maximal_repeats(texts, length):
@@ -276,13 +293,13 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = id_and_text(docs).where("doc_id is not null")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spots = (
-        texts.mapInArrow(_anchor_packets(length, shards), "shard long, hashes binary, docs binary, spots binary, known binary, asks binary")
+        texts.mapInArrow(_anchor_packets(length, shards), "shard long, hashes binary, names binary, docs binary, spots binary, known binary")
         .groupBy("shard").applyInPandas(_shared_anchors, "doc_id long, spot int")
         .groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
     )
     spans = (
         texts.join(spots, "doc_id")
-        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets array<binary>, docs array<long>, ats array<long>, sizes array<long>")
+        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets array<binary>, anchors array<long>, docs array<long>, ats array<long>, sizes array<long>")
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, start long, end long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
