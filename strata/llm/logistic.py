@@ -19,9 +19,9 @@ class Logistic:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> Logistic:
-    """Newton's method with an L2 penalty on standardised features. Without rows of both classes
+    """Newton's method with an L2 penalty on standardised features, a row of `x` for each case. Without rows of both classes
     the weights are zero and the intercept is the smoothed log odds of the class seen."""
-    x, y = np.asarray(x, float).reshape(len(y), -1), np.asarray(y, float)
+    x, y = np.asarray(x, float), np.asarray(y, float)
     rate = (y.sum() + 1) / (len(y) + 2)
     mean = x.mean(axis=0) if len(y) else np.zeros(x.shape[1])
     scale = x.std(axis=0) if len(y) else np.ones(x.shape[1])
