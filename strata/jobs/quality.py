@@ -90,7 +90,8 @@ def profile_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Post-run rules over silver and gold, one pass or fail row per rule."""
+    """Post-run rules over silver and gold, a row for each; raises when any of them fails."""
     b = bronze_tables(spark, source_dir)
     s = silver.build_silver(b["animes"], b["profiles"], b["reviews"], AS_OF)
-    return quality.integrity_checks(s, gold.build_gold(s))
+    checks = quality.integrity_checks(s, gold.build_gold(s))
+    return spark.createDataFrame(quality.enforce_integrity(checks), checks.schema)

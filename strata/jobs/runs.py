@@ -6,15 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import pipeline, silver
-from strata.plans.bronze import bronze_titles
+from strata.plans.bronze import DEFAULT_LOAD_TIME, bronze_titles
 from strata.plans.sources import load_export
 from strata.session import fresh_path
 from strata.sources.tables import replace_table
 
 
 def refresh_config(spark: SparkSession, source_dir: str, **overrides) -> pipeline.RefreshConfig:
-    """A refresh of the exports in `source_dir` into a new output root."""
-    return pipeline.RefreshConfig(source_dir=source_dir, output_root=fresh_path(spark, "tables"), **overrides)
+    """A refresh of the exports in `source_dir` into a new output root, with a fixed clock."""
+    clock = {"load_time": DEFAULT_LOAD_TIME, "as_of": silver.DEFAULT_AS_OF}
+    return pipeline.RefreshConfig(source_dir=source_dir, output_root=fresh_path(spark, "tables"), **clock | overrides)
 
 
 def transform_stage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def value_order(columns: Sequence[str], descending: Sequence[str] = ()) -> list[Column]:
     """Sort expressions: ascending with NULLs last, except `descending` columns, which sort
@@ -40,10 +42,12 @@ def number_per_key(
     A plain window would sort all of a key's rows in one task. Instead rows are range-
     partitioned on (keys, order), so a key holding a large share of the rows spans several
     tasks; each task numbers its own rows per key, and each (key, task) slice is shifted by the
-    rows of that key in earlier tasks, taken from a small per-(key, task) count table. The
-    numbers equal those of `row_number()` over the same order."""
+    rows of that key in earlier tasks, taken from a small per-(key, task) count table. The ranges
+    come from a sample, so the partitioned rows are checkpointed once, and both steps read the same
+    slices. The numbers equal those of `row_number()` over the same order."""
+    shared_dir(df.sparkSession)
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    spread = df.repartitionByRange(*key_order, *order).withColumn("_task", F.spark_partition_id())
+    spread = df.repartitionByRange(*key_order, *order).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_task", *keys).orderBy(*order))
     )

@@ -51,6 +51,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         right_labels = new_right
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     left_labels = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
     return left_labels, right_labels
 
@@ -101,5 +103,5 @@ def weighted_pagerank(
             F.max(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
         if moved is None or moved <= tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still moved by more than {tolerance} after {max_rounds} rounds")

@@ -1,15 +1,15 @@
 """The batch refresh: three ingests, then the silver stage, then the gold stage.
 
 Each stage reads only tables written before it, by name, and writes every table as a guarded
-full replacement (see `strata.sources.tables`). Version folders are named by a run id derived
-from the inputs, the load time and the as-of date, so restarting a stopped run skips the
-tables it already finished and rewrites the rest, and readers never see a half-written table.
+full replacement (see `strata.sources.tables`), so readers never see a half-written table. Every
+run writes all its tables from the exports as they are. Only a run with a name can be resumed: a
+run of the same name skips the tables that the stopped one finished and writes the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from strata.plans import bronze, gold, quality, silver
 from strata.plans.sources import load_exports
 from strata.session import shared_dir
-from strata.sources.tables import replace_table
+from strata.sources.tables import replace_table, table_version
 
 LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLES = ["animes", "profiles", "reviews"]
@@ -36,15 +36,21 @@ RUN_RESULT = StructType(
 @dataclass
 class RefreshConfig:
     """Parameters of one refresh: input folder and format, output root, layer database names,
-    table format and clock."""
+    table format and clock (now, unless given). `run_name` names a run that may be resumed after a
+    stop; letters, digits and underscores only."""
 
     source_dir: str
     output_root: str
     source_format: str = "parquet"
     table_format: str = "parquet"
     layers: dict[str, str] = field(default_factory=lambda: {l: l for l in LAYERS})
-    load_time: dt.datetime = bronze.DEFAULT_LOAD_TIME
-    as_of: dt.date = silver.DEFAULT_AS_OF
+    load_time: dt.datetime = field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
+    as_of: dt.date = field(default_factory=dt.date.today)
+    run_name: str | None = None
+
+    def __post_init__(self):
+        if self.run_name is not None and not re.fullmatch(r"\w+", self.run_name):
+            raise ValueError(f"run name {self.run_name!r} may hold letters, digits and underscores only")
 
     def table(self, layer: str, name: str) -> str:
         return f"{self.layers[layer]}.{name}"
@@ -52,13 +58,6 @@ class RefreshConfig:
     def location(self, layer: str, name: str) -> str:
         return f"{self.output_root.rstrip('/')}/{self.layers[layer]}/{name}"
 
-    @property
-    def run_id(self) -> str:
-        text = "|".join(
-            [self.source_dir, self.source_format, self.output_root, str(self.load_time), str(self.as_of)]
-        )
-        return "run" + hashlib.sha1(text.encode()).hexdigest()[:12]
-
 
 TableHook = Callable[[str, str], None]
 
@@ -66,14 +65,17 @@ TableHook = Callable[[str, str], None]
 def _write(
     df: DataFrame, cfg: RefreshConfig, layer: str, name: str, hook: TableHook | None
 ) -> None:
-    replace_table(df, cfg.table(layer, name), cfg.location(layer, name), cfg.table_format, cfg.run_id)
+    replace_table(df, cfg.table(layer, name), cfg.location(layer, name), cfg.table_format, cfg.run_name)
     if hook is not None:
         hook(layer, name)
 
 
 def run_ingest(spark: SparkSession, cfg: RefreshConfig, hook: TableHook | None = None) -> None:
-    """Loads the three exports into bronze, one guarded replacement each."""
+    """Loads the three exports into bronze, one guarded replacement each. An empty export is an
+    error, found before any table is replaced."""
     raw = load_exports(spark, cfg.source_dir, cfg.source_format)
+    if empty := [name for name, df in raw.items() if df.isEmpty()]:
+        raise ValueError(f"empty exports {empty}; nothing was written")
     tables = {
         "animes": bronze.bronze_titles(raw["animes"], cfg.load_time),
         "profiles": bronze.bronze_profiles(raw["profiles"], cfg.load_time),
@@ -116,7 +118,7 @@ STAGE_TABLES = {
 
 
 def table_counts(spark: SparkSession, cfg: RefreshConfig, layers=LAYERS) -> DataFrame:
-    """Rows read back from each written table, counted in one job."""
+    """Rows read back from each written table, counted in one job; an empty table has count 0."""
     parts = None
     for layer in layers:
         for name in STAGE_TABLES[layer]:
@@ -124,9 +126,16 @@ def table_counts(spark: SparkSession, cfg: RefreshConfig, layers=LAYERS) -> Data
                 f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS one"
             )
             parts = one if parts is None else parts.unionByName(one)
-    counted = parts.groupBy("layer", "table_name").count().collect()
+    counted = {(r["layer"], r["table_name"]): r["count"] for r in parts.groupBy("layer", "table_name").count().collect()}
     return spark.createDataFrame(
-        [(r["layer"], r["table_name"], r["count"]) for r in counted], RUN_RESULT
+        [(layer, name, counted.get((layer, name), 0)) for layer in layers for name in STAGE_TABLES[layer]], RUN_RESULT
+    )
+
+
+def finished(spark: SparkSession, cfg: RefreshConfig) -> bool:
+    """Whether every table comes from the run that `cfg` names."""
+    return cfg.run_name is not None and all(
+        f"/{cfg.run_name}-" in (table_version(spark, cfg.table(layer, name)) or "") for layer in LAYERS for name in STAGE_TABLES[layer]
     )
 
 
@@ -141,7 +150,10 @@ def run_full_refresh(
     spark: SparkSession, cfg: RefreshConfig, hook: TableHook | None = None, check: bool = True
 ) -> DataFrame:
     """Ingest, transform, load and (by default) check; returns (layer, table_name, row_count)
-    per written table. A failed check raises after the tables are written, stopping the run."""
+    per written table. A failed check raises after the tables are written, stopping the run. The
+    name of a finished run is refused, as resuming it would leave new exports unread."""
+    if finished(spark, cfg):
+        raise ValueError(f"run {cfg.run_name} is finished; give a new run a new name")
     run_ingest(spark, cfg, hook)
     run_transform(spark, cfg, hook)
     run_load(spark, cfg, hook)

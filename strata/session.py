@@ -7,6 +7,7 @@ checkpoint directory, which a cluster points at shared storage. Only when none i
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,7 +39,8 @@ def local_session(app: str = "strata", cores: str = "*", **conf: str) -> SparkSe
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; sets a local one only when none is configured.
+    """The session's checkpoint directory; sets a local one only when none is configured and
+    the session is a local one. On a cluster a machine-local folder would lose data, so it is an error.
 
     Sessions without a reachable SparkContext (Spark Connect) must name it in
     `spark.checkpoint.dir`."""
@@ -54,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-shared-"))
     return sc.getCheckpointDir().rstrip("/")
 

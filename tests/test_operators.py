@@ -80,3 +80,18 @@ def test_numbering_of_a_dominant_key_matches_row_number(spark):
     got = number_per_key(df, ["k"], order)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_numbering_many_wide_rows_with_and_without_exchange_reuse(spark):
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97).alias("k"), F.xxhash64("id").alias("ts"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            numbered = number_per_key(rows, ["k"], [F.col("ts").desc()])
+            per_key = numbered.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("rn").alias("d"), F.max("rn").alias("m"))
+            assert per_key.agg(F.sum("n")).first()[0] == 300_000
+            assert per_key.where("n != d or n != m").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

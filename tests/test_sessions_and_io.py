@@ -1,6 +1,8 @@
 """The layers give equal results with ANSI mode on and off, and a refresh from CSV exports
 equals one from Parquet exports."""
 
+import datetime as dt
+
 from strata.jobs import medallion
 from strata.plans import pipeline
 from strata.plans.schemas import EXPORTS
@@ -8,6 +10,8 @@ from strata.plans.sources import load_export
 from strata.session import fresh_path
 from strata.sources.exports import write_csv
 
+CLOCK = {"load_time": dt.datetime(2021, 2, 28), "as_of": dt.date(2021, 2, 28)}
+
 
 def _snapshot(spark, source):
     tables = {**medallion.silver_tables(spark, source), **medallion.gold_tables(spark, source)}
@@ -42,10 +46,10 @@ def test_csv_exports_and_reruns_give_equal_tables(spark, data_dir):
         write_csv(load_export(spark, source, name), f"{csv_dir}/{name}.csv", multiline)
 
     from_parquet = pipeline.RefreshConfig(
-        source, fresh_path(spark, "pq"), layers={"bronze": "pb", "silver": "ps", "gold": "pg"}
+        source, fresh_path(spark, "pq"), layers={"bronze": "pb", "silver": "ps", "gold": "pg"}, **CLOCK
     )
     from_csv = pipeline.RefreshConfig(
-        csv_dir, fresh_path(spark, "csv"), source_format="csv", layers={"bronze": "cb", "silver": "cs", "gold": "cg"}
+        csv_dir, fresh_path(spark, "csv"), source_format="csv", layers={"bronze": "cb", "silver": "cs", "gold": "cg"}, **CLOCK
     )
     counts = sorted(tuple(r) for r in pipeline.run_full_refresh(spark, from_parquet).collect())
     assert sorted(tuple(r) for r in pipeline.run_full_refresh(spark, from_csv).collect()) == counts
