@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,15 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield batch.slice(a, b - a)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers byte by byte, all lowest bytes first, which Spark's shuffle compresses well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _record(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns)
 
@@ -117,9 +127,8 @@ def _anchor_packets(length: int, shards: int):
                 own = np.append(ask, tell)
                 names, number = np.unique(docs[own], return_inverse=True)
                 yield _record(
-                    shard=[int(s)], hashes=[Monotone(hashes[ask], 1 << 64).to_bytes()], names=[names.tobytes()],
-                    docs=[number.astype("<u2" if len(names) < 65536 else "<u4").tobytes()],
-                    spots=[spots[own].astype("<u4").tobytes()], known=[np.packbits(several[group[ask]]).tobytes()],
+                    shard=[int(s)], hashes=[Monotone(hashes[ask] >> np.uint64(16), 1 << 48).to_bytes()], names=[names.tobytes()],
+                    docs=[_planes(number)], spots=[_planes(spots[own])], known=[np.packbits(several[group[ask]]).tobytes()],
                 )
 
     return run
@@ -129,8 +138,8 @@ def _shared_anchors(packets: pd.DataFrame) -> pd.DataFrame:
     """Places of the anchors that several documents have."""
     asked, told = [], []
     for row in packets.itertuples():
-        hashes, spots, names = Monotone.from_bytes(row.hashes).values(), np.frombuffer(row.spots, "<u4"), np.frombuffer(row.names, np.int64)
-        docs = names[np.frombuffer(row.docs, f"<u{len(row.docs) // len(spots)}")]
+        hashes, spots = Monotone.from_bytes(row.hashes).values(), _from_planes(row.spots)
+        docs = np.frombuffer(row.names, np.int64)[_from_planes(row.docs)]
         n = len(hashes)
         asked.append((hashes, docs[:n], spots[:n], np.unpackbits(np.frombuffer(row.known, np.uint8), count=n).astype(bool)))
         told.append((docs[n:], spots[n:]))
@@ -168,8 +177,9 @@ def _snippet_packets(length: int, shards: int):
                 else:  # an earlier document of this batch has it all
                     packets[doc % shards].append((b"", 0, doc, at, len(snippet)))
             for shard, rows_ in packets.items():
-                snippets, anchors, docs, ats, sizes = zip(*rows_)
-                yield _record(shard=[shard], snippets=[list(snippets)], anchors=[list(anchors)], docs=[list(docs)], ats=[list(ats)], sizes=[list(sizes)])
+                snippets, anchors, docs, ats, sizes = zip(*sorted(rows_))
+                packed = zstandard.compress(b"".join(snippets), 3)
+                yield _record(shard=[shard], snippets=[packed], texts=[sum(map(bool, snippets))], anchors=[list(anchors)], docs=[list(docs)], ats=[list(ats)], sizes=[list(sizes)])
 
     return run
 
@@ -228,13 +238,16 @@ def _repeated_spans(length: int):
         spans: list[tuple[int, int, int]] = []
         places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         anchor_of: dict[bytes, int] = {}
-        for row in zip(packets["snippets"], packets["anchors"], packets["docs"], packets["ats"], packets["sizes"]):
-            for snippet, anchor, doc, at, size in zip(*row):
-                if snippet:
-                    places[bytes(snippet)].append((int(doc), int(at)))
-                    anchor_of[bytes(snippet)] = anchor
+        for row in packets.itertuples():
+            joined, end = zstandard.decompress(row.snippets), 0
+            whole = len(row.docs) - row.texts  # these come first and need no text
+            for i, (anchor, doc, at, size) in enumerate(zip(row.anchors.tolist(), row.docs.tolist(), row.ats.tolist(), row.sizes.tolist())):
+                if i >= whole:
+                    snippet, end = joined[end : end + size], end + size
+                    places[snippet].append((doc, at))
+                    anchor_of[snippet] = anchor
                 else:
-                    spans.append((int(doc), int(at), int(at + size)))
+                    spans.append((doc, at, at + size))
         variants = Counter(anchor_of.values())
         texts, owners = [], []
         for snippet, found in places.items():
@@ -299,7 +312,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     spans = (
         texts.join(spots, "doc_id")
-        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets array<binary>, anchors array<long>, docs array<long>, ats array<long>, sizes array<long>")
+        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, anchors array<long>, docs array<long>, ats array<long>, sizes array<long>")
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, start long, end long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
