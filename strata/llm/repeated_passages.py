@@ -168,18 +168,21 @@ def _snippet_packets(length: int, shards: int):
             parts = []
             for i, low, high in zip(rows.tolist(), found.lows[rows].tolist(), found.highs[rows].tolist()):
                 snippet, doc = found.joined[low : high + length], ids[text[i]]
-                parts.append((snippet, doc, low - int(found.firsts[text[i]])))
+                parts.append((snippet, int(found.places[i]) - low, doc, low - int(found.firsts[text[i]])))
                 first[snippet] = min(doc, first.get(snippet, doc))
             packets: dict[int, list] = defaultdict(list)
-            for i, (snippet, doc, at) in zip(rows.tolist(), parts):
+            for i, (snippet, anchor, doc, at) in zip(rows.tolist(), parts):
                 if first[snippet] == doc:
-                    packets[int(found.hashes[i] >> np.uint64(20)) % shards].append((snippet, int(found.hashes[i] >> np.uint64(1)), doc, at, len(snippet)))
+                    packets[int(found.hashes[i] >> np.uint64(20)) % shards].append((snippet, anchor, doc, at, len(snippet)))
                 else:  # an earlier document of this batch has it all
                     packets[doc % shards].append((b"", 0, doc, at, len(snippet)))
             for shard, rows_ in packets.items():
                 snippets, anchors, docs, ats, sizes = zip(*sorted(rows_))
-                packed = zstandard.compress(b"".join(snippets), 3)
-                yield _record(shard=[shard], snippets=[packed], texts=[sum(map(bool, snippets))], anchors=[list(anchors)], docs=[list(docs)], ats=[list(ats)], sizes=[list(sizes)])
+                names, number = np.unique(docs, return_inverse=True)
+                yield _record(
+                    shard=[shard], snippets=[zstandard.compress(b"".join(snippets), 3)], texts=[sum(map(bool, snippets))], names=[names.tobytes()],
+                    docs=[_planes(number)], ats=[_planes(np.array(ats))], sizes=[_planes(np.array(sizes))], anchors=[_planes(np.array(anchors))],
+                )
 
     return run
 
@@ -237,15 +240,17 @@ def _repeated_spans(length: int):
     def run(packets: pd.DataFrame) -> pd.DataFrame:
         spans: list[tuple[int, int, int]] = []
         places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        anchor_of: dict[bytes, int] = {}
+        anchor_of: dict[bytes, bytes] = {}
         for row in packets.itertuples():
             joined, end = zstandard.decompress(row.snippets), 0
-            whole = len(row.docs) - row.texts  # these come first and need no text
-            for i, (anchor, doc, at, size) in enumerate(zip(row.anchors.tolist(), row.docs.tolist(), row.ats.tolist(), row.sizes.tolist())):
+            docs = np.frombuffer(row.names, np.int64)[_from_planes(row.docs)]
+            whole = len(docs) - row.texts  # these come first and need no text
+            numbers = (docs, *(_from_planes(x).astype(np.int64) for x in (row.ats, row.sizes, row.anchors)))
+            for i, (doc, at, size, anchor) in enumerate(zip(*(x.tolist() for x in numbers))):
                 if i >= whole:
                     snippet, end = joined[end : end + size], end + size
                     places[snippet].append((doc, at))
-                    anchor_of[snippet] = anchor
+                    anchor_of[snippet] = snippet[anchor : anchor + ANCHOR]
                 else:
                     spans.append((doc, at, at + size))
         variants = Counter(anchor_of.values())
@@ -312,7 +317,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     spans = (
         texts.join(spots, "doc_id")
-        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, anchors array<long>, docs array<long>, ats array<long>, sizes array<long>")
+        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, names binary, docs binary, ats binary, sizes binary, anchors binary")
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, start long, end long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
