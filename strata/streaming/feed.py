@@ -10,18 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.dedup import keep_first_per_key
 from strata.plans.schemas import REVIEW_FEED
 
-_EPOCH = "1970-01-01 00:00:00"
-
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed feed files as a stream with the declared schema, oldest file first."""
@@ -33,12 +28,6 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     )
 
 
-def as_instant(col: Column) -> Column:
-    """A wall-clock TIMESTAMP_NTZ as the UTC instant with the same reading, so event-time
-    windows align to whole hours of the wall clock whatever the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(_EPOCH)), col))
-
-
 def _start(
     df: DataFrame,
     checkpoint: str,
@@ -121,116 +110,57 @@ def first_seen(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQu
 
 # Hourly activity ------------------------------------------------------------------------------
 
-HOURLY_OUTPUT = (
-    "window_start timestamp_ntz, anime_uid bigint, salt int, versions bigint, score_sum double, scored bigint"
-)
-HOURLY_STATE = "versions long, score_sum double, scored long, seen array<string>"
-HOUR_MICROS = 3600 * 1_000_000
-SALTS = 16
-
-
-def _window_update(watermarked: bool):
-    """Per (hour, title, salt) state: counts, score sum and the (uid, batch_id) pairs already
-    counted, so a repeated delivery adds nothing. With a watermark, rows of a window whose end
-    is at or before the step's watermark are dropped, and the state is released once the
-    watermark passes the window end."""
-
-    def update(key, frames, state):
-        window_start, anime_uid, salt = key
-        start_us = int(pd.Timestamp(window_start).value // 1000)
-        end_us = start_us + HOUR_MICROS
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if watermarked and end_us <= state.getCurrentWatermarkMs() * 1000:
-            for _ in frames:
-                pass
-            return
-        versions, score_sum, scored, seen = state.get if state.exists else (0, 0.0, 0, [])
-        seen = set(seen)
-        for frame in frames:
-            for uid, batch_id, score in zip(frame["uid"], frame["batch_id"], frame["score"]):
-                token = f"{uid}:{batch_id}"
-                if token in seen:
-                    continue
-                seen.add(token)
-                versions += 1
-                if not pd.isna(score):
-                    score_sum += float(score)
-                    scored += 1
-        state.update((versions, score_sum, scored, sorted(seen)))
-        if watermarked:
-            state.setTimeoutTimestamp(end_us // 1000)
-        yield pd.DataFrame(
-            {
-                "window_start": [pd.Timestamp(window_start)],
-                "anime_uid": pd.array([anime_uid], dtype="Int64"),
-                "salt": pd.array([salt], dtype="Int32"),
-                "versions": pd.array([versions], dtype="Int64"),
-                "score_sum": pd.array([score_sum], dtype="Float64"),
-                "scored": pd.array([scored], dtype="Int64"),
-            }
-        )
-
-    return update
-
-
-def _hourly(stream: DataFrame, watermark: str | None, salts: int = SALTS) -> DataFrame:
-    """Window state keyed by (hour, title, salt): the salt, a hash of the uid, splits a busy
-    title's hour over `salts` independent state entries and tasks, and keeps every copy of a
-    uid in the same entry so repeated deliveries are still recognised."""
-    events = stream.where(F.col("written_at").isNotNull()).select(
-        "uid",
-        "batch_id",
-        "anime_uid",
-        "score",
-        F.date_trunc("hour", F.col("written_at")).alias("window_start"),
-        F.pmod(F.xxhash64("uid"), F.lit(salts)).cast("int").alias("salt"),
-        as_instant(F.col("written_at")).alias("event_time"),
-    )
-    timeout = "NoTimeout"
-    if watermark is not None:
-        events = events.withWatermark("event_time", watermark)
-        timeout = "EventTimeTimeout"
-    return events.groupBy("window_start", "anime_uid", "salt").applyInPandasWithState(
-        _window_update(watermark is not None), HOURLY_OUTPUT, HOURLY_STATE, "update", timeout
-    )
-
-
-def _changelog_sink(out_path: str) -> Callable[[DataFrame, int], None]:
-    """Writes each micro-batch's updated rows under epoch=<id>; a replayed epoch overwrites its
-    own folder, so the log holds every update exactly once."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
-
-    return write
-
-
 def hourly_title_activity(
     stream: DataFrame, out_path: str, checkpoint: str, watermark: str | None = None
 ) -> StreamingQuery:
-    """Versions and mean score per title and hour of writing, kept in the state store and
-    emitted as updates to an append-only changelog (see `read_hourly_activity`).
+    """Versions and score sums per title and hour of writing, for `read_hourly_activity`.
+
+    Each micro-batch appends its own sums, which are added up on read: no step rewrites what an
+    earlier one counted, and a busy title's hour is summed in every task before the shuffle. The
+    state store holds the ids of counted versions, so a repeated delivery adds nothing.
 
-    Without a watermark every late row counts and window state is kept. With one (such as
-    "2 hours"), a window closes once its end is at or before the watermark: later rows for it
-    are dropped and its state is released."""
-    return _start(_hourly(stream, watermark), checkpoint, "update", sink=_changelog_sink(out_path))
+    Without a watermark every late row counts. With one (such as "2 hours"), it trails the newest
+    writing time of all earlier deliveries, and a row is dropped only if its whole window ended at
+    or before it. Spark's own watermark would compare the row's time instead, and lose rows of
+    windows that are still open. Deliveries are told apart by batch_id, and each must arrive whole.
 
+    A step replayed after a failure overwrites its own folders and so counts once."""
 
-def read_changelog(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The latest value of every key in a changelog folder."""
-    log = spark.read.parquet(out_path)
-    latest = keep_first_per_key(log, keys, [F.col("epoch").desc()])
-    return latest.drop("epoch")
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col("written_at").isNotNull()).withColumn("window_start", F.date_trunc("hour", "written_at"))
+        sums = rows.groupBy("batch_id", "window_start", "anime_uid").agg(
+            F.count(F.lit(1)).alias("versions"), F.sum("score").alias("score_sum"), F.count("score").alias("scored"),
+            F.max("written_at").alias("newest"),
+        )
+        if watermark is None:
+            sums.drop("batch_id", "newest").write.mode("overwrite").parquet(f"{out_path}/sums/epoch={epoch_id}")
+            return
+        sums = sums.persist()
+        try:
+            newest = sums.groupBy("batch_id").agg(F.max("newest").alias("newest"))
+            if epoch_id:
+                before = spark.read.schema("batch_id long, newest timestamp_ntz").parquet(f"{out_path}/newest/epoch={epoch_id - 1}")
+                newest = newest.unionByName(before)
+            # One row for each delivery of this step, and one for all before it.
+            earlier = Window.orderBy(F.col("batch_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+            limits = newest.select("batch_id", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {watermark}")).alias("limit"))
+            is_open = F.col("limit").isNull() | (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.col("limit"))
+            counted = sums.join(limits.where("batch_id is not null"), "batch_id").where(is_open)
+            counted.drop("batch_id", "newest", "limit").write.mode("overwrite").parquet(f"{out_path}/sums/epoch={epoch_id}")
+            newest.agg(F.lit(None).cast("long").alias("batch_id"), F.max("newest").alias("newest")).write.mode(
+                "overwrite"
+            ).parquet(f"{out_path}/newest/epoch={epoch_id}")
+        finally:
+            sums.unpersist()
+
+    versions = stream.select("uid", "batch_id", "anime_uid", "score", "written_at").dropDuplicates(["uid", "batch_id"])
+    return _start(versions, checkpoint, "append", sink=add)
 
 
 def read_hourly_activity(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final hourly activity per title from the changelog of `hourly_title_activity`: the
-    latest state of each salt, summed per window and title."""
-    latest = read_changelog(spark, out_path, ["window_start", "anime_uid", "salt"])
-    per_window = latest.groupBy("window_start", "anime_uid").agg(
+    """Hourly activity per title: the sums of all steps of `hourly_title_activity` added up."""
+    per_window = spark.read.parquet(f"{out_path}/sums").groupBy("window_start", "anime_uid").agg(
         F.sum("versions").alias("versions"), F.sum("score_sum").alias("score_sum"), F.sum("scored").alias("scored")
     )
     return per_window.select(
