@@ -72,6 +72,10 @@ def review_word_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.word_frequencies(silver_tables(spark, source_dir)["reviews_transformed"])
 
 
+def title_review_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    return a.title_keywords(silver_tables(spark, source_dir)["reviews_transformed"])
+
+
 def inactive_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
     return a.inactive_profiles(

@@ -289,6 +289,23 @@ def word_frequencies(reviews: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "word", "occurrences", "reviews")
 
 
+def title_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that most set each title's reviews apart: the title's reviews containing the
+    word, weighed by how few titles have it. Ties by word; words that all titles have are left out."""
+    titles = reviews.select("anime_id").distinct().count()
+    counts = (
+        reviews.select("anime_id", F.explode(F.array_distinct(letter_words("text"))).alias("word"))
+        .groupBy("anime_id", "word").agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("titles"))
+    weight = F.round(F.col("reviews") * F.log(F.lit(float(titles)) / F.col("titles")), 6)
+    weighed = counts.join(spread, "word").withColumn("weight", weight).where("weight != 0")
+    best = Window.partitionBy("anime_id").orderBy(F.col("weight").desc(), "word")
+    return weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "anime_id", "rank", "word", "reviews", "weight"
+    )
+
+
 def inactive_profiles(profiles: DataFrame, reviews: DataFrame, favorites: DataFrame) -> DataFrame:
     """Silver profiles with no review and no favorite."""
     return (
