@@ -164,23 +164,24 @@ def _snippet_packets(length: int, shards: int):
             text = found.text_of(found.places)
             wanted = [f + np.array(s.as_py() or [], np.int64) for f, s in zip(found.firsts, batch["spots"])]
             rows = np.flatnonzero(np.isin(found.places, np.concatenate(wanted)))
+            docs, places, lows = np.array(ids, np.int64)[text[rows]], found.places[rows], found.lows[rows]
+            snippets = [found.joined[low:end] for low, end in zip(lows.tolist(), (found.highs[rows] + length).tolist())]
             first: dict[bytes, int] = {}
-            parts = []
-            for i, low, high in zip(rows.tolist(), found.lows[rows].tolist(), found.highs[rows].tolist()):
-                snippet, doc = found.joined[low : high + length], ids[text[i]]
-                parts.append((snippet, int(found.places[i]) - low, doc, low - int(found.firsts[text[i]])))
-                first[snippet] = min(doc, first.get(snippet, doc))
+            for snippet, doc in zip(snippets, docs.tolist()):
+                if doc < first.get(snippet, doc + 1):
+                    first[snippet] = doc
+            numbers = ((found.hashes[rows] >> np.uint64(20)) % np.uint64(shards), places - lows, docs, lows - found.firsts[text[rows]])
             packets: dict[int, list] = defaultdict(list)
-            for i, (snippet, anchor, doc, at) in zip(rows.tolist(), parts):
+            for snippet, shard, anchor, doc, at in zip(snippets, *(x.tolist() for x in numbers)):
                 if first[snippet] == doc:
-                    packets[int(found.hashes[i] >> np.uint64(20)) % shards].append((snippet, anchor, doc, at, len(snippet)))
+                    packets[shard].append((snippet, anchor, doc, at, len(snippet)))
                 else:  # an earlier document of this batch has it all
                     packets[doc % shards].append((b"", 0, doc, at, len(snippet)))
             for shard, rows_ in packets.items():
-                snippets, anchors, docs, ats, sizes = zip(*sorted(rows_))
+                own, anchors, docs, ats, sizes = zip(*sorted(rows_))
                 names, number = np.unique(docs, return_inverse=True)
                 yield _record(
-                    shard=[shard], snippets=[zstandard.compress(b"".join(snippets), 3)], texts=[sum(map(bool, snippets))], names=[names.tobytes()],
+                    shard=[shard], snippets=[zstandard.compress(b"".join(own), 3)], texts=[sum(map(bool, own))], names=[names.tobytes()],
                     docs=[_planes(number)], ats=[_planes(np.array(ats))], sizes=[_planes(np.array(sizes))], anchors=[_planes(np.array(anchors))],
                 )
 
@@ -218,20 +219,22 @@ def maximal_repeats(snippets: list[bytes], length: int) -> Iterator[tuple[int, l
         common[1:] += same
     common[1:] = np.minimum(common[1:], np.minimum(left[1:], left[:-1]))
     before = np.where(place > 0, joined[at - 1].astype(np.int64), -1 - np.arange(len(at)))
+    # Members of an interval all continue alike to the left where this count stays the same.
+    turns = np.cumsum(np.append(False, before[1:] != before[:-1])).tolist()
+    at_start, owner, place = (before < 0).tolist(), owner.tolist(), place.tolist()
     inside = np.flatnonzero(common >= length)
-    for run in np.split(inside, np.flatnonzero(np.diff(inside) > 1) + 1):
-        if not len(run):
-            continue
-        begin, end = int(run[0]) - 1, int(run[-1])
-        heights = common[begin + 1 : end + 1].tolist() + [0]
+    ends = np.flatnonzero(np.diff(inside, append=len(common) + 1) > 1)
+    heights_inside, first = common[inside].tolist(), 0
+    for last, end in zip(ends.tolist(), inside[ends].tolist()):
+        heights = heights_inside[first : last + 1] + [0]
+        first, begin = last + 1, end - (last - first) - 1
         stack: list[tuple[int, int]] = []  # (common prefix, first suffix) of open intervals
-        for i, height in enumerate(heights):
+        for i, height in enumerate(heights, begin):
             start = i
             while stack and stack[-1][0] > height:
                 size, start = stack.pop()
-                members = slice(begin + start, begin + i + 1)
-                if (before[members] != before[begin + start]).any() or before[begin + start] < 0:
-                    yield size, list(zip(owner[members].tolist(), place[members].tolist()))
+                if turns[i] != turns[start] or at_start[start]:
+                    yield size, list(zip(owner[start : i + 1], place[start : i + 1]))
             if height and (not stack or stack[-1][0] < height):
                 stack.append((height, start))
 
@@ -249,8 +252,9 @@ def _repeated_spans(length: int):
             for i, (doc, at, size, anchor) in enumerate(zip(*(x.tolist() for x in numbers))):
                 if i >= whole:
                     snippet, end = joined[end : end + size], end + size
+                    if snippet not in places:
+                        anchor_of[snippet] = snippet[anchor : anchor + ANCHOR]
                     places[snippet].append((doc, at))
-                    anchor_of[snippet] = snippet[anchor : anchor + ANCHOR]
                 else:
                     spans.append((doc, at, at + size))
         variants = Counter(anchor_of.values())
