@@ -1,33 +1,31 @@
 """Incremental merge of landed review batches into silver reviews and title KPIs.
 
-Both targets are Parquet folders partitioned into hash buckets: silver reviews by review id,
-KPI sums by title id. Each landed batch rewrites only the buckets it touches (dynamic
-partition overwrite), so the cost of a merge follows the batch, not the table.
-
-* Silver rows carry the batch that produced them (`version`, -1 for the export) and removed
-  reviews stay as tombstones (`present` false), so an older or repeated batch can never
-  overwrite a newer version: merging a batch again changes nothing.
-* Title KPIs are kept as additive sums and counts. A batch moves them by the difference
-  between the replaced and the new versions of its reviews, so only touched titles change,
-  and a title whose count reaches zero disappears.
-* Every bucket records the last micro-batch applied to it. A micro-batch replayed after a
-  failure skips KPI buckets it already moved, and recomputes the same differences for the
-  rest, because silver is written last.
-* Rows that overwrite the buckets they were computed from are checkpointed to the shared
-  checkpoint folder first, so the write never reads the files it replaces.
+Both targets are logs: each micro-batch appends a folder and never touches the files of others.
+
+* The silver log holds review versions with the batch that brought them (`version`, -1 for the
+  export). On read the newest version of a review counts. One that fails the profile or title
+  check stays in the log as not present, so an older or repeated batch can't bring back what it
+  replaced: merging a batch again changes nothing.
+* The KPI log holds signed sums and counts per title. A micro-batch adds what its new versions
+  give and takes off what the replaced ones gave; on read the log is summed.
+* A micro-batch reads only what earlier ones wrote and overwrites its own folders, so after a stop
+  at any point its replay gives the same rows.
+
+Finding the replaced versions reads a few narrow columns of the silver log. `compact` writes a
+shorter copy of both logs when they have grown long.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.dedup import keep_first_per_key
-from strata.plans import silver
+from strata.plans import gold, silver
+from strata.plans.feed import distinct_versions, with_quarantine_reason
 from strata.plans.gold import KPI_MEASURES
 from strata.session import shared_dir
 
@@ -42,11 +40,6 @@ MEASURES = list(KPI_MEASURES.values())
 class MergeTargets:
     silver_path: str
     kpi_path: str
-    buckets: int = 16
-
-
-def _bucket(col: str, n: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
 def _checked(raw_versions: DataFrame, profiles: DataFrame, titles: DataFrame) -> DataFrame:
@@ -73,16 +66,12 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     return live.groupBy("anime_id").agg(*aggs)
 
 
-def _read(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return existing.where(F.col("bucket").isin(buckets))
+def _append(df: DataFrame, path: str, epoch: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def _newest(versions: DataFrame) -> DataFrame:
+    return keep_first_per_key(versions, ["review_id"], [F.col("version").desc()])
 
 
 def seed(export_survivors: DataFrame, profiles: DataFrame, titles: DataFrame, targets: MergeTargets) -> None:
@@ -90,16 +79,9 @@ def seed(export_survivors: DataFrame, profiles: DataFrame, titles: DataFrame, ta
     versions = export_survivors.select(
         "review_id", "profile", "anime_id", "text", "score", "scores", F.lit(-1).cast("bigint").alias("version")
     )
-    rows = _checked(versions, profiles, titles)
-    _write_buckets(
-        rows.withColumn("bucket", _bucket("review_id", targets.buckets)).withColumn("epoch", F.lit(-1).cast("bigint")),
-        targets.silver_path,
-    )
-    sums = _contributions(rows, 1).where(F.col("anime_id").isNotNull())
-    _write_buckets(
-        sums.withColumn("bucket", _bucket("anime_id", targets.buckets)).withColumn("epoch", F.lit(-1).cast("bigint")),
-        targets.kpi_path,
-    )
+    _append(_checked(versions, profiles, titles), targets.silver_path, -1)
+    written = export_survivors.sparkSession.read.parquet(f"{targets.silver_path}/epoch=-1")
+    _append(_contributions(written, 1), targets.kpi_path, -1)
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: DataFrame, targets: MergeTargets) -> None:
@@ -107,81 +89,80 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
     several landed batches; within it the highest batch id of each review wins, exactly as if
     the batches were merged one after another."""
     spark = batch.sparkSession
-    shared_dir(spark)
-    landed = batch.dropDuplicates(["uid", "batch_id"]).select(
+    landed = distinct_versions(batch).where(F.col("uid").isNotNull()).select(
         F.col("uid").alias("review_id"), "profile", F.col("anime_uid").alias("anime_id"), "text", "score", "scores",
         F.col("batch_id").alias("version"),
-    ).where(F.col("review_id").isNotNull())
-    landed = keep_first_per_key(landed, ["review_id"], [F.col("version").desc()])
-    incoming = _checked(landed, profiles, titles).withColumn("bucket", _bucket("review_id", targets.buckets))
-    incoming = incoming.cache()
-    review_buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not review_buckets:
-        return
-    existing = _read(spark, targets.silver_path, review_buckets)
-    old = existing.drop("epoch") if existing is not None else incoming.limit(0)
-    both = old.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
-    winners = keep_first_per_key(both, ["review_id"], [F.col("version").desc(), F.col("_new").desc()])
-    changed = winners.where(F.col("_new") == 1).select("review_id")
-    replaced = old.join(changed, "review_id", "left_semi")
-    added = winners.where(F.col("_new") == 1).drop("_new")
-    delta = _contributions(added, 1).unionByName(_contributions(replaced, -1))
-    delta = delta.groupBy("anime_id").agg(*[F.sum(c).alias(c) for c in delta.columns if c != "anime_id"])
-    delta = delta.where(F.col("anime_id").isNotNull()).withColumn("bucket", _bucket("anime_id", targets.buckets))
-    delta = delta.cache()
-    new_silver = winners.drop("_new").withColumn("epoch", F.lit(epoch_id).cast("bigint")).checkpoint(eager=True)
-
-    title_buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
-    if title_buckets:
-        state = _read(spark, targets.kpi_path, title_buckets)
-        if state is not None:
-            done = [r[0] for r in state.groupBy("bucket").agg(F.max("epoch")).where(F.col("max(epoch)") >= epoch_id).collect()]
-            delta = delta.where(~F.col("bucket").isin(done)) if done else delta
-            pending = [b for b in title_buckets if b not in done]
-            state = state.where(F.col("bucket").isin(pending)).drop("epoch") if pending else None
-        else:
-            pending = title_buckets
-        if pending:
-            summed = delta if state is None else state.unionByName(delta)
-            value_cols = [c for c in summed.columns if c not in ("anime_id", "bucket")]
-            merged = summed.groupBy("anime_id", "bucket").agg(*[F.sum(c).alias(c) for c in value_cols])
-            kept = merged.where(F.col("n") > 0)
-            # A bucket left without titles still records the micro-batch through a marker row.
-            marker = delta.select("bucket").distinct().select(
-                F.lit(None).cast("bigint").alias("anime_id"), "bucket",
-                *[F.lit(0).cast(kept.schema[c].dataType).alias(c) for c in value_cols],
-            )
-            out = kept.unionByName(marker).withColumn("epoch", F.lit(epoch_id).cast("bigint")).checkpoint(eager=True)
-            _write_buckets(out, targets.kpi_path)
-    _write_buckets(new_silver, targets.silver_path)
-    incoming.unpersist()
-    delta.unpersist()
+    )
+    incoming = _checked(_newest(landed), profiles, titles).persist()
+    try:
+        log = spark.read.parquet(targets.silver_path).where(F.col("epoch") < epoch_id)
+        before = _newest(
+            log.select("review_id", "version", "present", "anime_id", *MEASURES).join(incoming.select("review_id"), "review_id", "left_semi")
+        ).persist()
+        try:
+            held = before.select("review_id", F.col("version").alias("_held"))
+            newer = incoming.join(held, "review_id", "left").where("_held is null or version > _held").drop("_held")
+            _append(newer, targets.silver_path, epoch_id)
+            added = spark.read.schema(newer.schema).parquet(f"{targets.silver_path}/epoch={epoch_id}")
+            replaced = before.join(added.select("review_id"), "review_id", "left_semi")
+            _append(_contributions(added, 1).unionByName(_contributions(replaced, -1)), targets.kpi_path, epoch_id)
+        finally:
+            before.unpersist()
+    finally:
+        incoming.unpersist()
 
 
 def merge_stream(
-    stream: DataFrame, profiles: DataFrame, titles: DataFrame, targets: MergeTargets, checkpoint: str
+    stream: DataFrame, profiles: DataFrame, titles: DataFrame, targets: MergeTargets, checkpoint: str,
+    quarantine_path: str | None = None,
 ) -> StreamingQuery:
     """Merges every landed delivery as it arrives; progress lives in `checkpoint`, so a
-    restarted stream resumes at the first delivery not yet merged."""
+    restarted stream resumes at the first delivery not yet merged.
+
+    With `quarantine_path`, only rows that pass the quarantine rules are merged; the others are
+    appended there with the first rule they fail, and their reviews keep the version they had."""
+    shared_dir(stream.sparkSession)
     profiles = profiles.select("profile").checkpoint(eager=True)
     titles = titles.select("anime_id").checkpoint(eager=True)
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: merge_batch(df, epoch, profiles, titles, targets))
-        .start()
-    )
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        if quarantine_path is not None:
+            checked = with_quarantine_reason(batch)
+            _append(checked.where("reason is not null"), quarantine_path, epoch_id)
+            batch = checked.where("reason is null").drop("reason")
+        merge_batch(batch, epoch_id, profiles, titles, targets)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).start()
+
+
+def compact(spark: SparkSession, targets: MergeTargets, into: MergeTargets) -> None:
+    """Writes both logs to new folders with one row per review and per title. A stopped merge goes
+    on there with its old checkpoint; the old folders stay for readers that still hold them."""
+    _append(_newest(spark.read.parquet(targets.silver_path).drop("epoch")), into.silver_path, -1)
+    _append(_summed(spark, targets), into.kpi_path, -1)
 
 
 def read_silver(spark: SparkSession, targets: MergeTargets) -> DataFrame:
-    """Current silver reviews: present rows only, with the silver columns."""
-    return spark.read.parquet(targets.silver_path).where(F.col("present")).select(*SILVER_COLUMNS)
+    """Current silver reviews: the newest version of each, where present, with the silver columns."""
+    return _newest(spark.read.parquet(targets.silver_path)).where(F.col("present")).select(*SILVER_COLUMNS)
+
+
+def _summed(spark: SparkSession, targets: MergeTargets) -> DataFrame:
+    log = spark.read.parquet(targets.kpi_path).drop("epoch")
+    return log.groupBy("anime_id").agg(*[F.sum(c).alias(c) for c in log.columns if c != "anime_id"])
 
 
 def read_kpis(spark: SparkSession, targets: MergeTargets, titles: DataFrame) -> DataFrame:
     """Current title KPIs from the merged sums, with title attributes."""
-    sums = spark.read.parquet(targets.kpi_path).where(F.col("anime_id").isNotNull() & (F.col("n") > 0))
+    sums = _summed(spark, targets).where(F.col("n") > 0)
     means = [
         F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(name) for name, m in KPI_MEASURES.items()
     ]
     kpis = sums.select("anime_id", F.col("n").alias("review_count"), *means)
     return kpis.join(titles.select("anime_id", "title", "popularity", "ranked"), "anime_id", "left")
+
+
+def merged_gold(spark: SparkSession, targets: MergeTargets, silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three gold tables in line with the merged reviews; `silver_tables` gives the others."""
+    tables = gold.build_gold({**silver_tables, "reviews_transformed": read_silver(spark, targets)})
+    return {**tables, "anime_kpis": read_kpis(spark, targets, silver_tables["animes_transformed"]).select(*tables["anime_kpis"].columns)}
