@@ -8,8 +8,9 @@ solved on the driver. Passages near a benchmark text by cosine are candidates; a
 leak when the benchmark text's words appear in order (longest common subsequence) and its answer,
 the end of the text, is there as well. Paraphrases with changed words stay above both limits.
 
-A word that no benchmark text uses can't bring a passage nearer to one. Such words count only in
-a passage's length, so the matrix is as wide as the benchmark's vocabulary.
+A word that no benchmark text uses can't bring a passage nearer to one. Such words are left out
+of the vectors, so the matrix is as wide as the benchmark's vocabulary, and words that replace a
+benchmark text's own don't push a passage away from it, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -163,49 +164,71 @@ def _unit(x: np.ndarray) -> np.ndarray:
 @dataclass
 class Searcher:
     benchmark: Benchmark
-    weights: np.ndarray  # inverse passage frequencies; of word 0 the one of an unseen word
+    weights: np.ndarray  # inverse passage frequencies
     space: np.ndarray
 
     def __post_init__(self):
         s = self.benchmark.settings
         self.latent = (self.space * self.weights[:, None]).astype(np.float32)
         self.latent[0] = 0
-        queries, self.owner = [], []
+        # A text shorter than a passage is compared with passages of its own length.
+        queries: dict[int, list[tuple[int, np.ndarray]]] = {}
+        holders: list[list[int]] = [[] for _ in range(self.benchmark.width)]
         for i, text in enumerate(self.benchmark.texts):
             for at in range(0, max(1, len(text) - s.passage // 2), 2 * s.step):
-                queries.append(self.latent[text[at : at + s.passage]].sum(axis=0))
-                self.owner.append(i)
-        self.queries = _unit(np.array(queries, np.float32).reshape(len(queries), -1))
+                query = self.latent[text[at : at + s.passage]].sum(axis=0)
+                queries.setdefault(min(s.passage, len(text)), []).append((i, query))
+            for word in text:
+                holders[word].append(i)
+        self.queries = {size: (np.array([i for i, _ in own]), _unit(np.array([q for _, q in own]))) for size, own in queries.items()}
+        self.holders = [np.array(own, np.int32) for own in holders]
+        self.lengths = np.array([len(text) for text in self.benchmark.texts])
+        self.longest = int(self.lengths.max(initial=0))
+
+    def _possible(self, words: np.ndarray) -> np.ndarray:
+        """Whether enough of each benchmark text's words occur here, in any order. Without them
+        they can't be found in order either, so no leak is lost."""
+        present = np.unique(words)
+        held = np.concatenate([self.holders[w] for w in present.tolist()])
+        return np.bincount(held, minlength=len(self.lengths)) >= self.benchmark.settings.common * self.lengths
+
+    def _near(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(start, size, benchmark text) for passages near a text in the latent space."""
+        s, n = self.benchmark.settings, len(words)
+        part = max(256, self.longest)
+        for begin in range(0, n, part):
+            possible = self._possible(words[max(0, begin - self.longest) : begin + part + s.passage + self.longest])
+            if not possible.any():
+                continue
+            for size, (owner, queries) in self.queries.items():
+                own = np.flatnonzero(possible[owner])
+                step = max(1, s.step * size // s.passage)
+                starts = np.arange(-(-begin // step) * step, min(begin + part, max(1, n - size // 2)), step)
+                if not len(own) or not len(starts):
+                    continue
+                ends = np.minimum(starts + size, n)
+                sums = np.zeros((ends[-1] - begin + 1, self.latent.shape[1]))
+                np.cumsum(self.latent[words[begin : ends[-1]]], axis=0, dtype=float, out=sums[1:])
+                vectors = _unit((sums[ends - begin] - sums[starts - begin]).astype(np.float32))
+                for row, query in zip(*np.nonzero(vectors @ queries[own].T >= s.cosine)):
+                    yield int(starts[row]), size, int(owner[own[query]])
 
     def leaks(self, words: np.ndarray) -> Iterator[tuple[int, float]]:
         """(item, share of its words found in order) for each benchmark text in a document."""
-        s, n = self.benchmark.settings, len(words)
-        if not n or not len(self.queries):
-            return
-        # The cosine can't exceed the benchmark words' share of a passage's length.
-        squares = self.weights[words] ** 2
-        known = np.concatenate([[0.0], np.cumsum(np.where(words > 0, squares, 0))])
-        every = np.concatenate([[0.0], np.cumsum(squares)])
-        starts = np.arange(0, max(1, n - s.passage // 2), s.step)
-        ends = np.minimum(starts + s.passage, n)
-        starts = starts[known[ends] - known[starts] >= s.cosine**2 * (every[ends] - every[starts])]
+        s = self.benchmark.settings
         found: dict[int, float] = {}
         tried: dict[int, int] = {}
-        for block in np.array_split(starts, -(-len(starts) // 4096) or 1):
-            inside = np.minimum(block[:, None] + np.arange(s.passage), n)
-            vectors = self.latent[np.append(words, 0)[inside]].sum(axis=1)
-            for row, query in zip(*np.nonzero(_unit(vectors) @ self.queries.T >= s.cosine)):
-                item, at = self.owner[query], int(block[row])
-                text = self.benchmark.texts[item]
-                if found.get(item, 0) == 1 or at < tried.get(item, 0):
-                    continue
-                begin, end = max(0, at - len(text)), at + s.passage + len(text)
-                tried[item] = at + s.passage  # nearby passages see the same words
-                region = words[begin:end].tolist()
-                share = common_in_order(text, region) / len(text)
-                answer = self.benchmark.answers[item]
-                if share >= s.common and common_in_order(answer, region) >= s.answer_common * len(answer):
-                    found[item] = max(share, found.get(item, 0))
+        for at, size, item in self._near(words) if len(self.lengths) else ():
+            text = self.benchmark.texts[item]
+            if found.get(item, 0) == 1 or at < tried.get(item, 0):
+                continue
+            begin, end = max(0, at - len(text)), at + size + len(text)
+            tried[item] = at + size  # nearby passages see the same words
+            region = words[begin:end].tolist()
+            share = common_in_order(text, region) / len(text)
+            answer = self.benchmark.answers[item]
+            if share >= s.common and common_in_order(answer, region) >= s.answer_common * len(answer):
+                found[item] = max(share, found.get(item, 0))
         yield from ((self.benchmark.ids[item], share) for item, share in found.items())
 
 

@@ -94,6 +94,22 @@ def test_benchmark_leaks_and_paraphrases_are_found(spark, documents):
     assert decontamination.benchmark_leaks(documents([]), benchmark).count() == 0
 
 
+def test_paraphrases_and_short_texts_are_found_in_a_large_corpus():
+    draw = np.random.default_rng(3)
+    items = [(i, prose(2000 + i, 30 if i % 2 else 6)) for i in range(100)]
+    bench = decontamination.Benchmark(items, decontamination.Settings())
+    # Weights as in 300 million passages, where words of the benchmark are common and others new.
+    weights = np.log(3e8 / draw.integers(3e5, 3e7, bench.width))
+    weights[0] = np.log(3e8)
+    space = np.linalg.qr(draw.standard_normal((bench.width, 32)))[0]
+    search = decontamination.Searcher(bench, weights, space)
+    for i, text in enumerate(bench.texts):
+        changed = [0 if len(text) > 6 and at % 5 == 2 else word for at, word in enumerate(text)]
+        around = draw.integers(0, bench.width, 100) * (draw.random(100) < 0.5)
+        words = np.concatenate([around[: 30 + i % 7], changed, around[50:]]).astype(np.int32)
+        assert i in [item for item, _ in search.leaks(words)]
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_in_order([1, 2, 3, 4, 5], [9, 1, 3, 2, 5, 4]) == 3
     assert decontamination.common_in_order([0, 1], [0, 0]) == 0
