@@ -1,10 +1,11 @@
 """Personal data in texts: fixed formats, and identifiers found through the labels before them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their format. The
-texts also hold identifiers of no known format after labels such as `Contact: ...`. These are
-learned by bootstrapping: known entities are seeds, the labels they follow are patterns, and a
-few rounds of scoring over the pattern-instance graph raise labels whose values are mostly known
-and values that follow trusted labels. Values after labels of high confidence are reported too.
+texts also hold identifiers of no known format, in contexts such as `Contact: ...` or `my number is
+...`. These are learned by bootstrapping: known entities are seeds, the words before and after them
+are patterns, and a few rounds of scoring over the pattern-instance graph raise patterns whose
+values are mostly known and values that stand in trusted patterns. Values in patterns of high
+confidence are reported too.
 
 Only built-in Spark expressions are used. The possessive patterns below match what their plain
 forms match, in time linear in the text.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import saved
 
-SPAN = "array<struct<start:int,end:int,kind:int,value:string,label:string>>"
+SPAN = "array<struct<start:int,end:int,kind:int,value:string,before:string,after:string>>"
 
 
 @dataclass(frozen=True)
@@ -53,34 +54,56 @@ FORMATS = (
     Format("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
 )
 KINDS = tuple(f.name for f in FORMATS) + ("labelled",)
-#: A label, its sign, and a value that holds a digit.
-LABELLED = r"""(?<!\p{L})(\p{L}{2,30}+) {0,3}+[:=#] {0,3}+["']?+([^\s"'0-9]{0,80}+[0-9][^\s"']{2,200}+)"""
+#: A value that holds a digit, with the groups of digits that follow it. It begins after a label's
+#: sign or at the start of a word that is no label itself.
+VALUE = (
+    r"""(?<![\p{L}0-9])(?:(?<=[:=#] {0,3}["']?)|(?<![^\s"'(<\[])(?!\p{L}{2,30}+[:=#]))"""
+    r"""[^\s"'0-9]{0,80}+[0-9](?:[^\s"']{2,}+|[^\s"']?+(?= \(?[0-9]))(?: \(?[0-9][^\s"']*+)*+"""
+)
+#: The context before a value is a label with its sign, or two words; after it, two words.
+BEFORE = r"""(?<!\p{L})(\p{L}{2,30}+ {0,3}+[:=#]|\p{L}{1,30}+ {1,3}+\p{L}{1,30}+) {0,3}+["'(<\[]{0,3}+$"""
+AFTER = r"""^["')>\]]{0,3}+ {1,3}+(\p{L}{1,30}+ {1,3}+\p{L}{1,30}+)"""
+CONTEXT_CHARS = 80
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """array of (start, value): all matches with their positions in code points."""
+    """array of (start, value, left, right): all matches with their positions in code points and
+    the text around them, up to the next match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("out"))
+    gaps = F.transform(
+        F.split(text, pattern, -1),
+        lambda g: F.struct(F.length(g).alias("gap"), F.substring(g, -CONTEXT_CHARS, CONTEXT_CHARS).alias("left"), F.substring(g, 1, CONTEXT_CHARS).alias("right")),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,left:string,right:string>>").alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
         begins = acc["at"] + x["gap"]
         return F.struct(
             (begins + F.length(x["value"])).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(begins.alias("start"), x["value"].alias("value")))).alias("out"),
+            F.concat(acc["out"], F.array(F.struct(begins.alias("start"), x["value"], x["left"], x["right"]))).alias("out"),
         )
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, v: F.struct(g["gap"].alias("gap"), g["left"].alias("left"), v.alias("value")))
+    pairs = F.zip_with(
+        pairs, F.slice(gaps, F.lit(2), F.size(found)),
+        lambda p, g: F.struct(p["gap"].alias("gap"), p["left"].alias("left"), p["value"].alias("value"), g["right"].alias("right")),
+    )
     return F.aggregate(pairs, start, step, lambda acc: acc["out"])
 
 
+def _context(around: Column, pattern: str) -> Column:
+    """The words of a context in lower case, a label's sign as a colon; empty without words."""
+    words = F.lower(F.regexp_extract(around, pattern, 1))
+    return F.regexp_replace(F.regexp_replace(words, " *[:=#]$", ":"), " +", " ")
+
+
 def _spans_of(text: Column, kind: int) -> Column:
     f = FORMATS[kind]
 
     def span(m: Column) -> Column:
         return F.struct(
             m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), F.lit(kind).alias("kind"),
-            m["value"].alias("value"), F.lit(None).cast("string").alias("label"),
+            m["value"].alias("value"), _context(m["left"], BEFORE).alias("before"), _context(m["right"], AFTER).alias("after"),
         )
 
     hits = F.filter(_located(text, f.pattern), lambda m: f.passes(m["value"]))
@@ -89,56 +112,57 @@ def _spans_of(text: Column, kind: int) -> Column:
 
 
 def format_spans(text: Column) -> Column:
-    """All matches of the fixed formats: (start, end, kind, value, label), by start, then kind."""
+    """All matches of the fixed formats: (start, end, kind, value, before, after), by start, then kind."""
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in range(len(FORMATS))]))
 
 
-def labelled_values(text: Column) -> Column:
-    """All values that follow a label, as spans of kind `labelled`."""
+def possible_values(text: Column) -> Column:
+    """All values that hold a digit, with their contexts, as spans of kind `labelled`."""
 
     def span(m: Column) -> Column:
-        value = F.regexp_replace(F.regexp_extract(m["value"], LABELLED, 2), r"[.,;:!?)\]]+$", "")
-        # The value ends where the match ends, before the punctuation that was cut off.
-        start = m["start"] + F.length(m["value"]) - F.length(F.regexp_extract(m["value"], LABELLED, 2))
+        value = F.regexp_replace(m["value"], r"[.,;:!?)\]]+$", "")
+        cut = F.substring(m["value"], F.length(value) + 1, CONTEXT_CHARS)
+        after = F.when(cut == "", _context(m["right"], AFTER)).otherwise("")  # contexts end with the sentence
         return F.struct(
-            start.alias("start"), (start + F.length(value)).alias("end"), F.lit(len(FORMATS)).alias("kind"),
-            value.alias("value"), F.lower(F.regexp_extract(m["value"], LABELLED, 1)).alias("label"),
+            m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), F.lit(len(FORMATS)).alias("kind"),
+            value.alias("value"), _context(m["left"], BEFORE).alias("before"), after.alias("after"),
         )
 
-    return F.when(text.rlike("[:=#]"), F.transform(_located(text, LABELLED), span).cast(SPAN)).otherwise(F.array().cast(SPAN))
-
-
-def trusted_labels(found: DataFrame, rounds: int = 3, least_seeds: int = 3, confidence: float = 0.6) -> DataFrame:
-    """Labels (column label) whose values are personal data with at least `confidence`.
-
-    `found` has the arrays base and labelled of each text. A label starts from the share of its
-    distinct values that hold a known entity; in each round a value takes the evidence of all
-    labels it follows, and a label the mean of its values, with two neutral values against it.
-    Labels with fewer than `least_seeds` known values are never trusted."""
-    seen = found.where(F.size("labelled") > 0).select(
-        F.explode(
-            F.transform(
-                "labelled",
-                lambda x: F.struct(
-                    x["label"].alias("label"),
-                    F.xxhash64(x["value"]).alias("value"),
-                    F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"])).cast("int").alias("seed"),
-                ),
-            )
-        ).alias("x")
-    )
-    edges = saved(seen.groupBy("x.label", "x.value").agg(F.max("x.seed").alias("seed")), "label-values")
+    found = F.filter(F.transform(_located(text, VALUE), span), lambda x: (x["before"] != "") | (x["after"] != ""))
+    return F.when(text.rlike("[0-9]"), found.cast(SPAN)).otherwise(F.array().cast(SPAN))
+
+
+def _patterns(span: Column) -> Column:
+    """The contexts of a span; those after it are marked by a leading blank."""
+    return F.filter(F.array(span["before"], F.concat(F.lit(" "), span["after"])), lambda p: F.trim(p) != "")
+
+
+def _edges(spans: DataFrame, seed: int) -> DataFrame:
+    """(pattern, value, seed) for each context of the spans in the column x."""
+    return spans.select(F.explode(_patterns(F.col("x"))).alias("pattern"), F.xxhash64("x.value").alias("value"), F.lit(seed).alias("seed"))
+
+
+def trusted_patterns(known: DataFrame, possible: DataFrame, rounds: int = 3, least_seeds: int = 3, confidence: float = 0.6) -> DataFrame:
+    """Patterns (column pattern) whose values are personal data with at least `confidence`.
+
+    `known` and `possible` have a span x in each row: the known entities, which are the seeds, and
+    other values. A pattern starts from the share of known entities among its distinct values; in
+    each round a value takes the evidence of all patterns it stands in, and a pattern the mean of
+    its values, with two neutral values against it. Patterns with fewer than `least_seeds` known
+    values are never trusted, so their edges are left out from the start."""
+    seeds = saved(_edges(known, 1).distinct(), "pattern-seeds")
+    enough = saved(seeds.groupBy("pattern").count().where(F.col("count") >= least_seeds).select("pattern"), "seeded-patterns")
+    every = seeds.unionByName(_edges(possible, 0)).join(enough, "pattern", "left_semi")
+    edges = saved(every.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-values")
     values = edges.withColumn("belief", F.col("seed").cast("double"))
     for _ in range(rounds):
-        labels = values.groupBy("label").agg(
-            F.sum("seed").alias("seeds"), (F.sum("belief") / (F.count(F.lit(1)) + 2)).alias("trust")
-        ).where(F.col("seeds") >= least_seeds)
+        patterns = values.groupBy("pattern").agg((F.sum("belief") / (F.count(F.lit(1)) + 2)).alias("trust"))
         doubt = F.exp(F.sum(F.log1p(-F.least(F.col("trust"), F.lit(0.999)))))
-        beliefs = edges.join(labels, "label").groupBy("value").agg((1 - doubt).alias("belief"))
+        beliefs = edges.join(patterns, "pattern").groupBy("value").agg((1 - doubt).alias("belief"))
         values = edges.join(beliefs, "value", "left").select(
-            "label", "value", "seed", F.greatest(F.col("seed").cast("double"), F.coalesce("belief", F.lit(0.0))).alias("belief")
+            "pattern", "value", "seed", F.greatest(F.col("seed").cast("double"), F.coalesce("belief", F.lit(0.0))).alias("belief")
         )
-    return labels.where(F.col("trust") >= confidence).select("label")
+    return patterns.where(F.col("trust") >= confidence).select("pattern")
 
 
 def personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -148,15 +172,19 @@ def personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     NULL and empty texts have no spans. Repeated rows are kept and treated alike."""
     text = F.coalesce("text", F.lit(""))
     row = [F.struct(*keep).alias("_kept"), F.monotonically_increasing_id().alias("_row")]
-    found = saved(docs.select(*row, format_spans(text).alias("base"), labelled_values(text).alias("labelled")), "personal-data")
-    trusted = saved(trusted_labels(found), "trusted-labels")
-    learned = (
-        found.where(F.size("labelled") > 0)
-        .select("_row", "base", F.explode("labelled").alias("x"))
+    found = saved(docs.select(*row, format_spans(text).alias("base"), possible_values(text).alias("possible")), "personal-data")
+    possible = (
+        found.where(F.size("possible") > 0)
+        .select("_row", "base", F.explode("possible").alias("x"))
         .where(~F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (b["end"] > F.col("x.start"))))
-        .join(trusted, F.col("x.label") == F.col("label"), "left_semi")
+        .select("_row", "x")
+    )
+    trusted = saved(trusted_patterns(found.select(F.explode("base").alias("x")), possible), "trusted-patterns")
+    learned = (
+        possible.select("_row", "x", F.explode(_patterns(F.col("x"))).alias("pattern"))
+        .join(trusted, "pattern", "left_semi")
         .groupBy("_row")
-        .agg(F.collect_list("x").alias("learned"))
+        .agg(F.collect_set("x").alias("learned"))
     )
     spans = F.array_sort(F.concat("base", F.coalesce("learned", F.array().cast(SPAN))))
     return found.join(learned, "_row", "left").select("_kept.*", "base", spans.alias("spans"))

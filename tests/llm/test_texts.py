@@ -56,6 +56,17 @@ def test_personal_data_formats_and_learned_labels(documents):
     assert masked[30].score == 0.5 and personal_data.personal_data_report(documents([])).count() == 0
 
 
+def test_personal_data_is_learned_from_the_words_around_known_values(documents):
+    # Invented numbers and addresses.
+    rows = [(i, f"Well, my phone number is +49 170 12345{i} as before") for i in range(10, 20)]
+    rows += [(i, f"Phone: +1 (017) 555-77{i}") for i in range(20, 30)] + [(i, f"Write to jane{i}@example.com at any time") for i in range(30, 40)]
+    long = "K7" + "x" * 500
+    rows += [(50, "my passport number is X1234567, he said"), (51, f"Phone: {long} there"), (52, "Phone: 017 555 7713"), (53, "ask ZZ-4711 at any time"), (54, "it weighs about 12345 grams or so")]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data_report(documents(rows)).collect()}
+    assert found[50] == "labelled:22:30" and found[51] == f"labelled:7:{7 + len(long)}"
+    assert found[52] == "labelled:7:19" and found[53] == "labelled:4:11" and found[54] == ""
+
+
 def test_pieces_restore_every_text_and_are_the_best(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = pieces.encode_texts(documents(ODD), path).collect()
