@@ -1,7 +1,7 @@
 """Document fingerprints: a homomorphic hash of a text's multiset of paragraphs.
 
 Every paragraph is hashed to a wide vector, and a document's fingerprint is the sum of these
-vectors, each coordinate modulo a power of two. The order of paragraphs doesn't matter, equal
+vectors, each coordinate modulo 2^32. The order of paragraphs doesn't matter, equal
 texts have equal fingerprints, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without reading the rest (`combine`).
 
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 PIECE_CHARS = 32
 PIECES = rf"[^\n]{{1,{PIECE_CHARS}}}\n?|\n"
-#: Three bit counts of 20 bits share a long while they are summed.
-COUNT_BITS = 20
-COUNT_MODULUS = 1 << 16
-WIDE_MODULUS = 1 << 32
-TRIPLE_MASK = 1 | 1 << COUNT_BITS | 1 << 2 * COUNT_BITS
+#: Two bit counts share a long while they are summed. A text has less than 2^31 characters, so
+#: neither count can run over.
+COUNT_BITS = 32
+COUNTED = 30
+MODULUS = 1 << COUNT_BITS
+PAIR_MASK = 1 | 1 << COUNT_BITS
 
 
 def _sums(piece: Column) -> list[Column]:
@@ -33,20 +34,20 @@ def _sums(piece: Column) -> list[Column]:
     first, second = (F.when(piece.isNotNull(), F.xxhash64(F.lit(salt), piece)) for salt in (0, 1))
     sums = [F.count(piece).alias("pieces")]
     for name, h in (("a", first), ("b", second)):
-        sums += [F.sum(h.bitwiseAND(F.lit(WIDE_MODULUS - 1))).alias(f"{name}_low")]
+        sums += [F.sum(h.bitwiseAND(F.lit(MODULUS - 1))).alias(f"{name}_low")]
         sums += [F.sum(F.shiftrightunsigned(h, 32)).alias(f"{name}_high")]
-        sums += [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(TRIPLE_MASK))).alias(f"{name}{i}") for i in range(COUNT_BITS)]
+        sums += [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(PAIR_MASK))).alias(f"{name}{i}") for i in range(COUNTED)]
     return sums
 
 
 def _vector() -> Column:
     """array<long>: number of pieces, four wide coordinates, then the bit counts."""
-    whole = [F.col("pieces")] + [F.coalesce(F.col(f"{n}_{part}"), F.lit(0)) % WIDE_MODULUS for n in "ab" for part in ("low", "high")]
+    whole = [F.col("pieces")] + [F.coalesce(F.col(f"{n}_{part}"), F.lit(0)) % MODULUS for n in "ab" for part in ("low", "high")]
     counts = [
-        F.shiftright(F.coalesce(F.col(f"{n}{i}"), F.lit(0)), COUNT_BITS * k).bitwiseAND(F.lit((1 << COUNT_BITS) - 1)) % COUNT_MODULUS
+        F.shiftright(F.coalesce(F.col(f"{n}{i}"), F.lit(0)), COUNT_BITS * k).bitwiseAND(F.lit(MODULUS - 1))
         for n in "ab"
-        for i in range(COUNT_BITS)
-        for k in range(3)
+        for i in range(COUNTED)
+        for k in range(2)
     ]
     return F.array(*[x.cast("long") for x in whole + counts])
 
@@ -65,22 +66,19 @@ def fingerprint_vectors(texts: DataFrame, text: str, *keys: str) -> DataFrame:
 
 def combine(vector: Column, other: Column, sign: int = 1) -> Column:
     """The vector after inserting (sign 1) or deleting (sign -1) the paragraphs of `other`."""
-    width = F.transform(vector, lambda x, i: F.when(i.between(1, 4), F.lit(WIDE_MODULUS)).otherwise(F.lit(COUNT_MODULUS)))
-    total = F.zip_with(vector, other, lambda x, y: x + sign * y)
-    return F.zip_with(total, width, lambda x, m: F.pmod(x, m).cast("long"))
+    return F.zip_with(vector, other, lambda x, y: F.pmod(x + sign * y, F.lit(MODULUS)).cast("long"))
 
 
 def fingerprint(vector: Column) -> Column:
-    """The vector as text: 8 hex digits for each wide coordinate, 4 for each count."""
-    digits = F.transform(vector, lambda x, i: F.lpad(F.hex(x), F.when(i <= 4, F.lit(8)).otherwise(F.lit(4)), F.lit("0")))
-    return F.lower(F.array_join(digits, ""))
+    """The vector as text: 8 hex digits for each coordinate."""
+    return F.lower(F.array_join(F.transform(vector, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common pieces, 0 to 1; 1 for equal vectors, 0 beside an empty text."""
 
     def signs(v: Column) -> Column:
-        return F.transform(F.slice(v, 6, 6 * COUNT_BITS), lambda x: 2.0 * x - v[0])
+        return F.transform(F.slice(v, 6, 4 * COUNTED), lambda x: 2.0 * x - v[0])
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)

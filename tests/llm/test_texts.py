@@ -42,6 +42,19 @@ def test_fingerprints_ignore_order_and_take_edits(spark):
     assert row.near > 0.6 > 0.4 > row.far
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    a, b, c = ("".join(f"{name}{i}\n" for i in range(n)) for name, n in (("a", 140_000), ("b", 140_000), ("c", 1_100_000)))
+    rows = spark.createDataFrame([(1, a), (2, b), (3, a + b), (4, c)], "id long, t string")
+    v = {r.id: r.vector for r in multiset_hash.fingerprint_vectors(rows, "t", "id").collect()}
+    row = spark.createDataFrame([(v[1], v[2], v[3])], "a array<long>, b array<long>, ab array<long>").select(
+        multiset_hash.combine(F.col("a"), F.col("b")).alias("both"), multiset_hash.combine(F.col("ab"), F.col("b"), -1).alias("less"),
+        multiset_hash.likeness(F.col("a"), F.col("b")).alias("far"), multiset_hash.likeness(F.col("a"), F.col("ab")).alias("near"),
+    ).first()
+    assert row.both == v[3] and row.less == v[1]
+    assert row.far < 0.4 < 0.5 < row.near
+    assert v[4][0] == 1_100_000 and all(abs(n - 550_000) < 5_000 for n in v[4][5:])
+
+
 def test_personal_data_formats_and_learned_labels(documents):
     # Invented addresses and numbers.
     rows = [(i, f"Contact: person{i}@mail.example.com and more") for i in range(30, 38)]
