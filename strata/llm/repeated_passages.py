@@ -309,10 +309,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Repeats are judged on the input, not on what is left, and never cross documents. NULL and empty
     texts have nothing to remove. Rows with the same doc_id are parts of one document and aren't
-    compared with each other; rows without a doc_id are left out; other columns are ignored."""
+    compared with each other; rows without a doc_id aren't compared and stay whole; other columns
+    are ignored."""
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be {2 * ANCHOR} or more")
-    texts = id_and_text(docs).where("doc_id is not null")
+    texts, nameless = (id_and_text(docs).where(f"doc_id is {known}") for known in ("not null", "null"))
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spots = (
         texts.mapInArrow(_anchor_packets(length, shards), "shard long, hashes binary, names binary, docs binary, spots binary, known binary")
@@ -325,5 +326,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, start long, end long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, "doc_id", "left").unionByName(nameless, allowMissingColumns=True).mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -69,6 +69,13 @@ def test_repeated_passages_equal_brute_force(documents):
         repeated_passages.without_repeated_passages(documents([]), length=20)
 
 
+def test_rows_without_an_id_keep_their_repeated_passages(documents):
+    text = prose(5, 40)
+    found = repeated_passages.without_repeated_passages(documents([(1, text), (2, text), (None, text), (None, None)])).collect()
+    size = len(text)
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 0, 0), (0, size, 0), (1, size, 0), (2, size, size)]
+
+
 def test_maximal_repeats_list_every_occurrence():
     core = bytes(range(65, 121))
     found = list(repeated_passages.maximal_repeats([b"1" + core + b"2", b"3" + core + b"4", b"5" + core + b"4"], 50))
