@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm import (
     decontamination,
     language_model,
+    mixing,
     personal_data,
     pieces,
     quality,
@@ -75,3 +76,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after removing passages of 50 bytes or more that an earlier one has."""
     return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"), length=50).drop("kept")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes of every document."""
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
