@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.monotone import Monotone
-from strata.llm.tables import id_and_text
+from strata.llm.tables import id_and_text, saved
 
 ANCHOR = 24
 BATCH_BYTES = 4_000_000
+SHARD_BYTES = 32_000_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
@@ -159,29 +160,30 @@ def _shared_anchors(packets: pd.DataFrame) -> pd.DataFrame:
 def _snippet_packets(length: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _text_batches(batches):
-            ids = batch["doc_id"].to_pylist()
+            ids, parts = (np.array(batch[name].to_pylist(), np.int64) for name in ("doc_id", "part"))
             found = Anchors([t.as_py().encode() for t in batch["text"]], length)
             text = found.text_of(found.places)
             wanted = [f + np.array(s.as_py() or [], np.int64) for f, s in zip(found.firsts, batch["spots"])]
             rows = np.flatnonzero(np.isin(found.places, np.concatenate(wanted)))
-            docs, places, lows = np.array(ids, np.int64)[text[rows]], found.places[rows], found.lows[rows]
+            owners, places, lows = text[rows], found.places[rows], found.lows[rows]
+            docs = ids[owners]
             snippets = [found.joined[low:end] for low, end in zip(lows.tolist(), (found.highs[rows] + length).tolist())]
             first: dict[bytes, int] = {}
             for snippet, doc in zip(snippets, docs.tolist()):
                 if doc < first.get(snippet, doc + 1):
                     first[snippet] = doc
-            numbers = ((found.hashes[rows] >> np.uint64(20)) % np.uint64(shards), places - lows, docs, lows - found.firsts[text[rows]])
+            numbers = ((found.hashes[rows] >> np.uint64(20)) % np.uint64(shards), places - lows, docs, owners, lows - found.firsts[owners])
             packets: dict[int, list] = defaultdict(list)
-            for snippet, shard, anchor, doc, at in zip(snippets, *(x.tolist() for x in numbers)):
+            for snippet, shard, anchor, doc, row, at in zip(snippets, *(x.tolist() for x in numbers)):
                 if first[snippet] == doc:
-                    packets[shard].append((snippet, anchor, doc, at, len(snippet)))
+                    packets[shard].append((snippet, anchor, row, at, len(snippet)))
                 else:  # an earlier document of this batch has it all
-                    packets[doc % shards].append((b"", 0, doc, at, len(snippet)))
+                    packets[doc % shards].append((b"", 0, row, at, len(snippet)))
             for shard, rows_ in packets.items():
-                own, anchors, docs, ats, sizes = zip(*sorted(rows_))
-                names, number = np.unique(docs, return_inverse=True)
+                own, anchors, owners, ats, sizes = zip(*sorted(rows_))
+                names, number = np.unique(owners, return_inverse=True)
                 yield _record(
-                    shard=[shard], snippets=[zstandard.compress(b"".join(own), 3)], texts=[sum(map(bool, own))], names=[names.tobytes()],
+                    shard=[shard], snippets=[zstandard.compress(b"".join(own), 3)], texts=[sum(map(bool, own))], names=[ids[names].tobytes()], parts=[parts[names].tobytes()],
                     docs=[_planes(number)], ats=[_planes(np.array(ats))], sizes=[_planes(np.array(sizes))], anchors=[_planes(np.array(anchors))],
                 )
 
@@ -241,37 +243,38 @@ def maximal_repeats(snippets: list[bytes], length: int) -> Iterator[tuple[int, l
 
 def _repeated_spans(length: int):
     def run(packets: pd.DataFrame) -> pd.DataFrame:
-        spans: list[tuple[int, int, int]] = []
-        places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        spans: list[tuple[int, int, int, int]] = []
+        places: dict[bytes, list[tuple[int, int, int]]] = defaultdict(list)
         anchor_of: dict[bytes, bytes] = {}
         for row in packets.itertuples():
             joined, end = zstandard.decompress(row.snippets), 0
-            docs = np.frombuffer(row.names, np.int64)[_from_planes(row.docs)]
+            owner = _from_planes(row.docs)
+            docs, parts = (np.frombuffer(x, np.int64)[owner] for x in (row.names, row.parts))
             whole = len(docs) - row.texts  # these come first and need no text
-            numbers = (docs, *(_from_planes(x).astype(np.int64) for x in (row.ats, row.sizes, row.anchors)))
-            for i, (doc, at, size, anchor) in enumerate(zip(*(x.tolist() for x in numbers))):
+            numbers = (docs, parts, *(_from_planes(x).astype(np.int64) for x in (row.ats, row.sizes, row.anchors)))
+            for i, (doc, part, at, size, anchor) in enumerate(zip(*(x.tolist() for x in numbers))):
                 if i >= whole:
                     snippet, end = joined[end : end + size], end + size
                     if snippet not in places:
                         anchor_of[snippet] = snippet[anchor : anchor + ANCHOR]
-                    places[snippet].append((doc, at))
+                    places[snippet].append((doc, part, at))
                 else:
-                    spans.append((doc, at, at + size))
+                    spans.append((doc, part, at, at + size))
         variants = Counter(anchor_of.values())
         texts, owners = [], []
         for snippet, found in places.items():
             first = min(found)[0]
-            spans += [(doc, at, at + len(snippet)) for doc, at in found if doc != first]
+            spans += [(doc, part, at, at + len(snippet)) for doc, part, at in found if doc != first]
             if variants[anchor_of[snippet]] == 1:
                 continue  # no other string has this anchor
             texts.append(snippet)
-            owners.append((first, [at for doc, at in found if doc == first]))
+            owners.append((first, [(part, at) for doc, part, at in found if doc == first]))
         for size, members in maximal_repeats(texts, length):
             earliest = min(owners[i][0] for i, _ in members)
             for i, place in members:
                 if owners[i][0] != earliest:
-                    spans += [(owners[i][0], at + place, at + place + size) for at in owners[i][1]]
-        return pd.DataFrame(sorted(set(spans)), columns=["doc_id", "start", "end"], dtype="int64")
+                    spans += [(owners[i][0], part, at + place, at + place + size) for part, at in owners[i][1]]
+        return pd.DataFrame(sorted(set(spans)), columns=["doc_id", "part", "start", "end"], dtype="int64")
 
     return run
 
@@ -310,11 +313,16 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Repeats are judged on the input, not on what is left, and never cross documents. NULL and empty
     texts have nothing to remove. Rows with the same doc_id are parts of one document and aren't
     compared with each other; rows without a doc_id aren't compared and stay whole; other columns
-    are ignored."""
+    are ignored. An empty table gives an empty result."""
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be {2 * ANCHOR} or more")
     texts, nameless = (id_and_text(docs).where(f"doc_id is {known}") for known in ("not null", "null"))
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
+    # Texts that share an id are told apart by their hash. Other documents have one part, number 0.
+    shared = saved(texts.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
+    part = F.when(F.col("_shared"), F.xxhash64("text")).otherwise(0)
+    texts = texts.join(shared, "doc_id", "left").select("doc_id", "text", part.alias("part"))
     spots = (
         texts.mapInArrow(_anchor_packets(length, shards), "shard long, hashes binary, names binary, docs binary, spots binary, known binary")
         .groupBy("shard").applyInPandas(_shared_anchors, "doc_id long, spot int")
@@ -322,9 +330,14 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     spans = (
         texts.join(spots, "doc_id")
-        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, names binary, docs binary, ats binary, sizes binary, anchors binary")
-        .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, start long, end long")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, names binary, parts binary, docs binary, ats binary, sizes binary, anchors binary")
+        .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, part long, start long, end long")
+        .groupBy("doc_id", F.col("part").alias("_part")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("_part", "spans")).alias("parts"))
     )
-    return texts.join(spans, "doc_id", "left").unionByName(nameless, allowMissingColumns=True).mapInArrow(
-        _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    own = F.filter("parts", lambda p: p["_part"] == F.col("part"))
+    with_spans = texts.join(spans, "doc_id", "left").select("doc_id", "text", F.get(own, F.lit(0))["spans"].alias("spans"))
+    without = nameless.withColumn("spans", F.lit(None).cast("array<struct<start:bigint,end:bigint>>"))
+    # The results are put together, not the texts: so both joins read one exchange of the texts.
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    return with_spans.mapInArrow(_without_spans, schema).unionByName(without.mapInArrow(_without_spans, schema))

@@ -76,6 +76,16 @@ def test_rows_without_an_id_keep_their_repeated_passages(documents):
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [(0, 0, 0), (0, size, 0), (1, size, 0), (2, size, size)]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(documents):
+    text, other = prose(5, 60), prose(6, 60)
+    rows = [(1, text), (2, other), (2, "x" + text), (2, "x" + text), (3, other), (3, prose(7, 60))]
+    found = repeated_passages.without_repeated_passages(documents(rows)).collect()
+    removed = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in found)
+    n, m = len(text), len(other)
+    assert removed == sorted([(1, n, 0), (2, m, 0), (2, n + 1, n), (2, n + 1, n), (3, m, m), (3, len(prose(7, 60)), 0)])
+    assert repeated_passages.without_repeated_passages(documents([])).count() == 0
+
+
 def test_maximal_repeats_list_every_occurrence():
     core = bytes(range(65, 121))
     found = list(repeated_passages.maximal_repeats([b"1" + core + b"2", b"3" + core + b"4", b"5" + core + b"4"], 50))
