@@ -5,11 +5,13 @@ vectors, each coordinate modulo 2^32. The order of paragraphs doesn't matter, eq
 texts have equal fingerprints, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without reading the rest (`combine`).
 
-A vector has four coordinates of 32 hash bits, which make accidental equality unlikely, the number
-of pieces, and 120 coordinates that count one hash bit each. Relative to half the number of
-pieces, these counts are sums of random signs, so the cosine of two documents' counts estimates
-the share of pieces they have in common (`likeness`). Paragraphs longer than `PIECE_CHARS` count
-as several pieces, so an edit inside a long paragraph changes only some of them.
+A vector has four coordinates of 32 bits for the hashes of whole paragraphs, which make accidental
+equality unlikely. The others serve `likeness`: paragraphs are cut into pieces of `PIECE_CHARS`, so an
+edit inside a long paragraph changes only some of them, and 120 coordinates count one hash bit of the
+pieces each. Relative to half the number of pieces, these counts are sums of random signs, so the
+cosine of two documents' counts estimates the share of pieces they have in common.
+
+A newline ends a paragraph; the last one needs none, so a text may end with or without it.
 
 Only built-in Spark expressions are used.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_CHARS = 32
-PIECES = rf"[^\n]{{1,{PIECE_CHARS}}}\n?|\n"
+PIECES = rf"[^\n]{{1,{PIECE_CHARS}}}"
 #: Two bit counts share a long while they are summed. A text has less than 2^31 characters, so
 #: neither count can run over.
 COUNT_BITS = 32
@@ -29,13 +31,13 @@ MODULUS = 1 << COUNT_BITS
 PAIR_MASK = 1 | 1 << COUNT_BITS
 
 
-def _sums(piece: Column) -> list[Column]:
-    """The coordinates' sums over a group's pieces; a NULL piece adds nothing."""
-    first, second = (F.when(piece.isNotNull(), F.xxhash64(F.lit(salt), piece)) for salt in (0, 1))
+def _sums(piece: Column, paragraph: list[Column]) -> list[Column]:
+    """The coordinates' sums over a group's pieces; a NULL piece or paragraph hash adds nothing."""
     sums = [F.count(piece).alias("pieces")]
-    for name, h in (("a", first), ("b", second)):
-        sums += [F.sum(h.bitwiseAND(F.lit(MODULUS - 1))).alias(f"{name}_low")]
-        sums += [F.sum(F.shiftrightunsigned(h, 32)).alias(f"{name}_high")]
+    for salt, (name, whole) in enumerate(zip("ab", paragraph)):
+        h = F.when(piece.isNotNull(), F.xxhash64(F.lit(salt), piece))
+        sums += [F.sum(whole.bitwiseAND(F.lit(MODULUS - 1))).alias(f"{name}_low")]
+        sums += [F.sum(F.shiftrightunsigned(whole, 32)).alias(f"{name}_high")]
         sums += [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(PAIR_MASK))).alias(f"{name}{i}") for i in range(COUNTED)]
     return sums
 
@@ -54,14 +56,18 @@ def _vector() -> Column:
 
 def fingerprint_vectors(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     """The columns `keys` and `vector` for every row of `texts`. Rows stay apart even when their
-    keys repeat. NULL and empty texts have the zero vector."""
+    keys repeat. NULL and empty texts have the zero vector. Keys may have any name but vector; other
+    columns are ignored, and an empty table gives an empty result."""
+    body = F.when(F.endswith(F.col(text), F.lit("\n")), F.substring(F.col(text), F.lit(1), F.length(text) - 1)).otherwise(F.col(text))
     rows = texts.select(
-        *keys,
-        F.monotonically_increasing_id().alias("_row"),
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECES), F.lit(0)).alias("_pieces"),
-    )
-    pieces = rows.select(*keys, "_row", F.explode_outer("_pieces").alias("_piece"))
-    return pieces.groupBy("_row", *keys).agg(*_sums(F.col("_piece"))).select(*keys, _vector().alias("vector"))
+        F.struct(*keys).alias("_keys"), F.monotonically_increasing_id().alias("_row"),
+        F.when(F.length(text) > 0, F.split(body, "\n", -1)).alias("_paragraphs"),
+    ).select("_keys", "_row", F.explode_outer("_paragraphs").alias("_paragraph"))
+    hashes = [F.when(F.col("_paragraph").isNotNull(), F.xxhash64(F.lit(salt), "_paragraph")).alias(f"_hash{salt}") for salt in (2, 3)]
+    pieces = rows.select("_keys", "_row", *hashes, F.posexplode_outer(F.regexp_extract_all("_paragraph", F.lit(PIECES), F.lit(0))).alias("_at", "_piece"))
+    # Each paragraph counts once, with its first piece; an empty one has no piece.
+    once = [F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(f"_hash{salt}")) for salt in (2, 3)]
+    return pieces.groupBy("_row", "_keys").agg(*_sums(F.col("_piece"), once)).select("_keys.*", _vector().alias("vector"))
 
 
 def combine(vector: Column, other: Column, sign: int = 1) -> Column:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import saved
 
-SPAN = "array<struct<start:int,end:int,kind:int,value:string,before:string,after:string>>"
+# Spans sort by their start, then their kind.
+SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>"
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def _spans_of(text: Column, kind: int) -> Column:
 
     def span(m: Column) -> Column:
         return F.struct(
-            m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), F.lit(kind).alias("kind"),
+            m["start"].alias("start"), F.lit(kind).alias("kind"), (m["start"] + F.length(m["value"])).alias("end"),
             m["value"].alias("value"), _context(m["left"], BEFORE).alias("before"), _context(m["right"], AFTER).alias("after"),
         )
 
@@ -112,7 +113,7 @@ def _spans_of(text: Column, kind: int) -> Column:
 
 
 def format_spans(text: Column) -> Column:
-    """All matches of the fixed formats: (start, end, kind, value, before, after), by start, then kind."""
+    """All matches of the fixed formats: (start, kind, end, value, before, after), by start, then kind."""
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in range(len(FORMATS))]))
 
 
@@ -124,7 +125,7 @@ def possible_values(text: Column) -> Column:
         cut = F.substring(m["value"], F.length(value) + 1, CONTEXT_CHARS)
         after = F.when(cut == "", _context(m["right"], AFTER)).otherwise("")  # contexts end with the sentence
         return F.struct(
-            m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), F.lit(len(FORMATS)).alias("kind"),
+            m["start"].alias("start"), F.lit(len(FORMATS)).alias("kind"), (m["start"] + F.length(value)).alias("end"),
             value.alias("value"), _context(m["left"], BEFORE).alias("before"), after.alias("after"),
         )
 
@@ -166,12 +167,13 @@ def trusted_patterns(known: DataFrame, possible: DataFrame, rounds: int = 3, lea
 
 
 def personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Every row of `docs` (column text) with its columns `keep`, base (spans of the fixed
-    formats) and spans (those and the learned ones, by start, then kind).
+    """Every row of `docs` (column text): its columns `keep` as the struct row, base (spans of the
+    fixed formats) and spans (those and the learned ones, by start, then kind).
 
-    NULL and empty texts have no spans. Repeated rows are kept and treated alike."""
+    NULL and empty texts have no spans. Repeated rows are kept and treated alike. Other columns may have
+    any name, and an empty table gives an empty result."""
     text = F.coalesce("text", F.lit(""))
-    row = [F.struct(*keep).alias("_kept"), F.monotonically_increasing_id().alias("_row")]
+    row = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.monotonically_increasing_id().alias("_row")]
     found = saved(docs.select(*row, format_spans(text).alias("base"), possible_values(text).alias("possible")), "personal-data")
     possible = (
         found.where(F.size("possible") > 0)
@@ -187,7 +189,7 @@ def personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         .agg(F.collect_set("x").alias("learned"))
     )
     spans = F.array_sort(F.concat("base", F.coalesce("learned", F.array().cast(SPAN))))
-    return found.join(learned, "_row", "left").select("_kept.*", "base", spans.alias("spans"))
+    return found.join(learned, "_row", "left").select("row", "base", spans.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -218,8 +220,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with the same columns and rows, personal data in the column text replaced by its
     kind in brackets. NULL texts stay NULL."""
     marked = personal_data(docs, docs.columns)
-    text = F.when(F.size("spans") > 0, redacted(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    kept = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns]
+    text = F.when(F.size("spans") > 0, redacted(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    kept = [F.col("row")[c].alias(c) if c != "text" else text.alias("text") for c in docs.columns]
     return marked.select(*kept)
 
 
@@ -231,4 +233,4 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     counts = [
         (F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{f.name}") for kind, f in enumerate(FORMATS)
     ]
-    return out.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+    return out.select("row.doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

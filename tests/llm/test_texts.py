@@ -1,6 +1,8 @@
 import hashlib
 import math
 import os
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -42,6 +44,16 @@ def test_fingerprints_ignore_order_and_take_edits(spark):
     assert row.near > 0.6 > 0.4 > row.far
 
 
+def test_fingerprints_are_of_whole_paragraphs(spark):
+    piece, other = "k" * multiset_hash.PIECE_CHARS, "m" * multiset_hash.PIECE_CHARS
+    texts = ["alpha\nbeta", "beta\nalpha", "beta\nalpha\n", piece + other, other + piece, piece + "\n" + other, "a\n\nb", "a\nb", "\n", "\n\n", ""]
+    # Keys may be named like the sums inside.
+    rows = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "pieces long, a_low int, t string")
+    v = {r.pieces: tuple(r.vector) for r in multiset_hash.fingerprint_vectors(rows, "t", "pieces", "a_low").collect()}
+    assert v[0] == v[1] == v[2] and len(set(v.values())) == len(texts) - 2
+    assert multiset_hash.fingerprint_vectors(rows.limit(0), "t", "pieces").count() == 0
+
+
 def test_fingerprints_of_very_long_texts(spark):
     a, b, c = ("".join(f"{name}{i}\n" for i in range(n)) for name, n in (("a", 140_000), ("b", 140_000), ("c", 1_100_000)))
     rows = spark.createDataFrame([(1, a), (2, b), (3, a + b), (4, c)], "id long, t string")
@@ -69,6 +81,35 @@ def test_personal_data_formats_and_learned_labels(documents):
     assert masked[30].score == 0.5 and personal_data.personal_data_report(documents([])).count() == 0
 
 
+def plain_spans(text):
+    """The fixed formats by ordinary regular expressions."""
+    def luhn(d):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    formats = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), k, m.end()) for k, (p, good) in enumerate(formats) for m in re.finditer(p, text) if good(m.group())]
+    return ",".join(f"{personal_data.KINDS[k]}:{start}:{end}" for start, k, end in sorted(found))
+
+
+def test_fixed_formats_equal_plain_expressions(spark):
+    # Invented numbers and addresses, also ones that begin together, and random mixtures of their parts.
+    draw = random.Random(4)
+    parts = ["4111111111111111", "@example.com", "+1 (555) 010-9999", "10.0.0.7", ".", "@", "-", " ", "a.b", "é", "😀", "+49", "255.256.1.1", "5500 0000 0000 0004", "0", "x"]
+    texts = ["4111111111111111@example.com", "10.0.0.1@example.com", None, ""] + ["".join(draw.choices(parts, k=9)) for _ in range(300)]
+    rows = [(i, t, "mine", 1, "p") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, base string, spans int, row string")
+    found = {r.doc_id: r.base_sha256 for r in personal_data.personal_data_report(docs).collect()}
+    assert found == {i: hashlib.sha256(plain_spans(t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+    masked = {r.doc_id: r for r in personal_data.without_personal_data(docs).collect()}
+    assert len(masked) == len(texts) and masked[2].text is None and (masked[0].base, masked[0].spans, masked[0].row) == ("mine", 1, "p")
+
+
 def test_personal_data_is_learned_from_the_words_around_known_values(documents):
     # Invented numbers and addresses.
     rows = [(i, f"Well, my phone number is +49 170 12345{i} as before") for i in range(10, 20)]
