@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_range_texts, parse_strict_date
-from strata.jobs.medallion import AS_OF, bronze_tables, publish
-from strata.plans import gold, quality, silver
+from strata.jobs.medallion import AS_OF, LOAD_TIME, bronze_tables, publish
+from strata.plans import quality, release, silver
 from strata.plans.sources import load_exports
+from strata.session import fresh_path
 
 
 def _silver_parts(spark: SparkSession, source_dir: str):
@@ -90,8 +91,7 @@ def profile_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Post-run rules over silver and gold, a row for each; raises when any of them fails."""
-    b = bronze_tables(spark, source_dir)
-    s = silver.build_silver(b["animes"], b["profiles"], b["reviews"], AS_OF)
-    checks = quality.integrity_checks(s, gold.build_gold(s))
+    """Rules over silver and gold tables as written by a run, a row for each; raises when any fails."""
+    written = release.build_tables(load_exports(spark, source_dir), fresh_path(spark, "checked-tables"), LOAD_TIME, AS_OF)
+    checks = quality.integrity_checks(written["silver"], written["gold"])
     return spark.createDataFrame(quality.enforce_integrity(checks), checks.schema)

@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.plans import bronze, gold, quality, silver
@@ -139,7 +139,7 @@ def finished(spark: SparkSession, cfg: RefreshConfig) -> bool:
     )
 
 
-def check_tables(spark: SparkSession, cfg: RefreshConfig) -> list[tuple[str, int]]:
+def check_tables(spark: SparkSession, cfg: RefreshConfig) -> list[Row]:
     """Runs the integrity rules over the written silver and gold tables; raises on failure."""
     s = {name: spark.table(cfg.table("silver", name)) for name in silver.SILVER_TABLES}
     g = {name: spark.table(cfg.table("gold", name)) for name in gold.GOLD_TABLES}

@@ -206,10 +206,10 @@ class IntegrityError(RuntimeError):
     """At least one post-run check failed."""
 
 
-def enforce_integrity(checks: DataFrame) -> list[tuple[str, int]]:
-    """Raises IntegrityError naming the failed checks; returns all (check, failures)."""
-    rows = [(r["check_name"], r["failures"]) for r in checks.collect()]
-    failed = [(n, f) for n, f in rows if f != 0]
+def enforce_integrity(checks: DataFrame) -> list[Row]:
+    """Raises IntegrityError naming the failed checks; returns all rows."""
+    rows = checks.collect()
+    failed = [(r["check_name"], r["failures"]) for r in rows if not r["passed"]]
     if failed:
         raise IntegrityError(f"integrity checks failed: {failed}")
     return rows
