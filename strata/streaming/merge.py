@@ -40,6 +40,8 @@ MEASURES = list(KPI_MEASURES.values())
 class MergeTargets:
     silver_path: str
     kpi_path: str
+    pair_path: str | None = None
+    """A log of signed sums per profile and title, where given."""
 
 
 def _checked(raw_versions: DataFrame, profiles: DataFrame, titles: DataFrame) -> DataFrame:
@@ -66,6 +68,15 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     return live.groupBy("anime_id").agg(*aggs)
 
 
+def _pair_contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Per profile and title, signed review count, summed score and scored reviews of present rows."""
+    return rows.where(F.col("present")).groupBy("profile", "anime_id").agg(
+        (F.lit(sign) * F.count(F.lit(1))).alias("n"),
+        (F.lit(sign) * F.coalesce(F.sum("review_score"), F.lit(0.0))).alias("score"),
+        (F.lit(sign) * F.count("review_score")).alias("scored"),
+    )
+
+
 def _append(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
@@ -82,6 +93,8 @@ def seed(export_survivors: DataFrame, profiles: DataFrame, titles: DataFrame, ta
     _append(_checked(versions, profiles, titles), targets.silver_path, -1)
     written = export_survivors.sparkSession.read.parquet(f"{targets.silver_path}/epoch=-1")
     _append(_contributions(written, 1), targets.kpi_path, -1)
+    if targets.pair_path:
+        _append(_pair_contributions(written, 1), targets.pair_path, -1)
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: DataFrame, targets: MergeTargets) -> None:
@@ -97,7 +110,7 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
     try:
         log = spark.read.parquet(targets.silver_path).where(F.col("epoch") < epoch_id)
         before = _newest(
-            log.select("review_id", "version", "present", "anime_id", *MEASURES).join(incoming.select("review_id"), "review_id", "left_semi")
+            log.select("review_id", "version", "present", "profile", "anime_id", *MEASURES).join(incoming.select("review_id"), "review_id", "left_semi")
         ).persist()
         try:
             held = before.select("review_id", F.col("version").alias("_held"))
@@ -106,6 +119,9 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
             added = spark.read.schema(newer.schema).parquet(f"{targets.silver_path}/epoch={epoch_id}")
             replaced = before.join(added.select("review_id"), "review_id", "left_semi")
             _append(_contributions(added, 1).unionByName(_contributions(replaced, -1)), targets.kpi_path, epoch_id)
+            if targets.pair_path:
+                pairs = _pair_contributions(added, 1).unionByName(_pair_contributions(replaced, -1))
+                _append(pairs, targets.pair_path, epoch_id)
         finally:
             before.unpersist()
     finally:
