@@ -16,12 +16,21 @@ def version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(history.review_versions(exported, load_feed(spark, source_dir)), "silver", "review_history")
 
 
+def _short_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions with digests for texts, where these only tell versions apart."""
+    exported, digest = silver.surviving_reviews(ingest_reviews(spark, source_dir)), F.sha2("text", 256)
+    return history.review_versions(exported.withColumn("text", digest), load_feed(spark, source_dir).withColumn("text", digest))
+
+
 def score_weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Titles' weekly standing. Texts only tell versions apart here, so digests stand in for them."""
-    exported, feed = silver.surviving_reviews(ingest_reviews(spark, source_dir)), load_feed(spark, source_dir)
-    digest = F.sha2("text", 256)
-    versions = history.review_versions(exported.withColumn("text", digest), feed.withColumn("text", digest))
-    return history.weekly_trend(versions, feed, titles_transformed(spark, source_dir))
+    """Titles' weekly standing."""
+    versions = _short_versions(spark, source_dir)
+    return history.weekly_trend(versions, load_feed(spark, source_dir), titles_transformed(spark, source_dir))
+
+
+def score_vs_standing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed review's score against what its title's reviews stood at when it was written."""
+    return history.score_against_standing(_short_versions(spark, source_dir), load_feed(spark, source_dir))
 
 
 def reviewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from strata.functions.dates import date_range_texts, parse_strict_date
 from strata.jobs.medallion import AS_OF, LOAD_TIME, bronze_tables, publish
 from strata.plans import quality, release, silver
+from strata.plans.bronze import bronze_reviews
+from strata.plans.schemas import REVIEWS_EXPORT
 from strata.plans.sources import load_exports
 from strata.session import fresh_path
+from strata.sources.strict import load_strictly
 
 
 def _silver_parts(spark: SparkSession, source_dir: str):
@@ -95,3 +98,11 @@ def silver_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     written = release.build_tables(load_exports(spark, source_dir), fresh_path(spark, "checked-tables"), LOAD_TIME, AS_OF)
     checks = quality.integrity_checks(written["silver"], written["gold"])
     return spark.createDataFrame(quality.enforce_integrity(checks), checks.schema)
+
+
+def ingest_reviews_strictly(spark: SparkSession, path: str) -> DataFrame:
+    """Loads a CSV review export: sound records into `bronze.reviews`, damaged ones with their reason into
+    `quarantine.review_export`, which is returned."""
+    accepted, rejected = load_strictly(spark, path, REVIEWS_EXPORT)
+    publish(bronze_reviews(accepted, LOAD_TIME), "bronze", "reviews")
+    return publish(rejected, "quarantine", "review_export")

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.jobs.medallion import silver_tables
 from strata.plans import pipeline, silver
 from strata.plans.bronze import DEFAULT_LOAD_TIME, bronze_titles
 from strata.plans.sources import load_export
 from strata.session import fresh_path
+from strata.sources import grouped
 from strata.sources.tables import replace_table
 
 
@@ -48,3 +50,13 @@ def publish_silver_titles(
     titles = silver.silver_titles(silver.surviving_titles(bronze_titles(load_export(spark, source_dir, "animes"))))
     replace_table(titles, table, location, fmt)
     return spark.table(table)
+
+
+def silver_tables_by_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores silver profiles, reviews and favorites in groups by profile, as tables of the database
+    `silver_by_profile`; returns what each group holds."""
+    tables, location = silver_tables(spark, source_dir), fresh_path(spark, "by-profile")
+    names = ["profiles_transformed", "reviews_transformed", "animes_favorites_users"]
+    for name in names:
+        grouped.store_by_key(tables[name], f"silver_by_profile.{name}", f"{location}/{name}", "profile")
+    return grouped.rows_per_group(spark, *[f"silver_by_profile.{name}" for name in names])

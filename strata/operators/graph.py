@@ -1,5 +1,5 @@
 """Iterative graph algorithms on DataFrame edge lists: connected components of a bipartite
-graph and weighted PageRank.
+graph, weighted PageRank and cores.
 
 Each round is a join of the current labels or ranks with the edges and an aggregation, planned
 by Catalyst like any other query. The iteration state is checkpointed to the shared checkpoint
@@ -9,10 +9,10 @@ from the last checkpoint instead of from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import shared_dir
+from strata.session import fresh_path, shared_dir
 
 CHECKPOINT_EVERY = 5
 
@@ -57,6 +57,40 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     return left_labels, right_labels
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder and read back. Unlike a checkpoint, it has its real size when the next
+    round is planned, not one estimated from all rounds before."""
+    path = fresh_path(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cores(links: DataFrame) -> DataFrame:
+    """(node, links, core) for the graph of `links` (a, b): how many nodes each one is linked to, and the largest k for
+    which it belongs to a set of nodes that are each linked to k others of the set. Repeats and the order of a
+    and b don't matter; NULLs and links of a node to itself are left out.
+
+    Every node starts from its number of links. It can't keep more than the largest h for which h of its neighbours
+    have h or more, so it is lowered to that, until no node changes; what is left are the cores. A round only
+    looks at nodes next to one that changed. Neighbours are counted by value before they meet, so a
+    node with very many of them loads no task."""
+    pairs = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
+    pairs = _stored(pairs.where("a is not null and b is not null and a != b").distinct())
+    degrees = _stored(pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")))
+    state = degrees.withColumnRenamed("links", "core")
+    changed = state
+    while not changed.isEmpty():
+        around = pairs.join(changed.select(F.col("node").alias("b")), "b", "left_semi").select(F.col("a").alias("node")).distinct()
+        own = state.join(around, "node", "left_semi")
+        beside = pairs.join(own.select(F.col("node").alias("a"), "core"), "a").join(state.select(F.col("node").alias("b"), F.col("core").alias("_c")), "b")
+        counted = beside.groupBy("a", "core", F.least("core", "_c").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("value")))
+        kept = counted.withColumn("_kept", F.least("value", at_least)).groupBy(F.col("a").alias("node"), "core").agg(F.max("_kept").alias("_new"))
+        changed = _stored(kept.where(F.col("_new") < F.col("core")).select("node", "_new"))
+        state = _stored(state.join(changed, "node", "left").select("node", F.coalesce("_new", "core").alias("core")))
+    return degrees.join(state, "node")
+
+
 def weighted_pagerank(
     edges: DataFrame,
     src: str = "src",

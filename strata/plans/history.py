@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.asof import totals_before
 from strata.plans.feed import distinct_versions
 
 CONTENT = ["profile", "anime_uid", "text", "score", "scores"]
@@ -77,6 +78,28 @@ def weekly_trend(versions: DataFrame, feed: DataFrame, titles: DataFrame) -> Dat
     return rows.withColumn("score_change", F.col("avg_score") - before)
 
 
+def score_against_standing(versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each landed row of a known title and writing time, with how many versions of the title's reviews were in
+    force when it was written, their mean score, and how far its own score lies above it.
+
+    A version adds to its title when it comes into force and is taken off when it is replaced; what stood at
+    a moment is the sum of all earlier changes. Both count from just after their time."""
+    score, scored = F.coalesce("score", F.lit(0)).cast("long"), F.col("score").isNotNull().cast("long")
+
+    def change(time: str, sign: int) -> Column:
+        return F.struct(F.col(time).alias("written_at"), F.lit(sign).alias("n"), (sign * scored).alias("scored"), (sign * score).alias("total"))
+
+    steps = F.when(F.col("is_current"), F.array(change("valid_from", 1))).otherwise(F.array(change("valid_from", 1), change("valid_to", -1)))
+    changes = versions.where("anime_uid is not null").select("anime_uid", F.explode(steps).alias("x")).select("anime_uid", "x.*")
+    rows = distinct_versions(feed).where("anime_uid is not null and written_at is not null")
+    stood = totals_before(rows.select("uid", "batch_id", "anime_uid", "score", "written_at"), changes, "anime_uid", "written_at", ["n", "scored", "total"])
+    mean = F.try_divide("total", "scored")
+    return stood.select(
+        "uid", "batch_id", "anime_uid", "score", "written_at", F.col("n").cast("long").alias("standing_count"),
+        mean.alias("standing_mean"), (F.col("score") - mean).alias("gap"),
+    )
+
+
 def weekly_retention(feed: DataFrame) -> DataFrame:
     """Profiles by the week they first wrote in, and how many of them wrote in each later week.
 
