@@ -274,11 +274,23 @@ def _repeated_spans(length: int):
             for i, place in members:
                 if owners[i][0] != earliest:
                     spans += [(owners[i][0], part, at + place, at + place + size) for part, at in owners[i][1]]
-        return pd.DataFrame(sorted(set(spans)), columns=["doc_id", "part", "start", "end"], dtype="int64")
+        return pd.DataFrame(_joined_up(spans), columns=["doc_id", "part", "start", "end"], dtype="int64")
 
     return run
 
 
+def _joined_up(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The spans (document, part, start, end) with those that touch or overlap as one."""
+    out: list[tuple[int, int, int, int]] = []
+    for span in sorted(spans):
+        if out and out[-1][:2] == span[:2] and span[2] <= out[-1][3]:
+            if span[3] > out[-1][3]:
+                out[-1] = (*out[-1][:3], span[3])
+        else:
+            out.append(span)
+    return out
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -332,12 +344,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.join(spots, "doc_id")
         .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, names binary, parts binary, docs binary, ats binary, sizes binary, anchors binary")
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, part long, start long, end long")
-        .groupBy("doc_id", F.col("part").alias("_part")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("_part", "spans")).alias("parts"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("part").alias("of"), *[F.col(c).cast("int").alias(c) for c in ("start", "end")])).alias("spans"))
     )
-    own = F.filter("parts", lambda p: p["_part"] == F.col("part"))
-    with_spans = texts.join(spans, "doc_id", "left").select("doc_id", "text", F.get(own, F.lit(0))["spans"].alias("spans"))
-    without = nameless.withColumn("spans", F.lit(None).cast("array<struct<start:bigint,end:bigint>>"))
+    own = F.filter("spans", lambda s: s["of"] == F.col("part"))
+    with_spans = texts.join(spans, "doc_id", "left").select("doc_id", "text", own.alias("spans"))
+    without = nameless.withColumn("spans", F.lit(None).cast("array<struct<of:bigint,start:int,end:int>>"))
     # The results are put together, not the texts: so both joins read one exchange of the texts.
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return with_spans.mapInArrow(_without_spans, schema).unionByName(without.mapInArrow(_without_spans, schema))
