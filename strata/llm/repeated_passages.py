@@ -297,7 +297,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for doc, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"]):
             raw, at, kept, runs, removed = text.as_py().encode(), 0, [], 0, 0
             last = -1
-            for span in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
+            for span in sorted((s >> 32, s & 0xFFFFFFFF) for s in spans.as_py() or []):
                 if span[0] > last:
                     kept.append(raw[at : span[0]])
                     runs += 1
@@ -344,11 +344,12 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.join(spots, "doc_id")
         .mapInArrow(_snippet_packets(length, shards), "shard long, snippets binary, texts long, names binary, parts binary, docs binary, ats binary, sizes binary, anchors binary")
         .groupBy("shard").applyInPandas(_repeated_spans(length), "doc_id long, part long, start long, end long")
-        .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("part").alias("of"), *[F.col(c).cast("int").alias(c) for c in ("start", "end")])).alias("spans"))
+        # Lists of numbers are much shorter in the shuffle than lists of structs.
+        .groupBy("doc_id").agg(F.collect_list("part").alias("parts"), F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("places"))
     )
-    own = F.filter("spans", lambda s: s["of"] == F.col("part"))
+    own = F.filter("places", lambda _, i: F.get("parts", i) == F.col("part"))
     with_spans = texts.join(spans, "doc_id", "left").select("doc_id", "text", own.alias("spans"))
-    without = nameless.withColumn("spans", F.lit(None).cast("array<struct<of:bigint,start:int,end:int>>"))
+    without = nameless.withColumn("spans", F.lit(None).cast("array<bigint>"))
     # The results are put together, not the texts: so both joins read one exchange of the texts.
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return with_spans.mapInArrow(_without_spans, schema).unionByName(without.mapInArrow(_without_spans, schema))
