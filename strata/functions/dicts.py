@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
@@ -15,12 +15,15 @@ def parse_dict_text(col: Column | str, keys: Sequence[str]) -> Column:
     """Parses dict text such as "{'Story': '8'}" into a struct with one string field per key.
 
     Every apostrophe becomes a double quote and the text is read as a JSON object, so an
-    apostrophe inside a value spoils the whole dict; malformed text gives all fields NULL. Keys
-    match exactly (case matters) and numbers may be quoted or not. Reading into a struct rather
-    than a map parses the text once and cannot fail on repeated keys."""
+    apostrophe inside a value spoils the whole dict; malformed text gives all fields NULL, also where
+    only something after the dict is wrong. Keys match exactly (case matters) and numbers may be quoted
+    or not. Reading into a struct rather than a map parses the text once and cannot fail on repeated keys."""
     c = F.col(col) if isinstance(col, str) else col
     schema = StructType([StructField(k, StringType()) for k in keys])
-    return F.from_json(F.translate(c, "'", '"'), schema)
+    # A JSON reader stops after the first value. So the dict is read as the first of two in a list,
+    # which has another length, or none, if anything else follows the dict.
+    both = F.from_json(F.concat(F.lit("["), F.translate(c, "'", '"'), F.lit(",{}]")), ArrayType(schema))
+    return F.get(F.transform(F.array(both), lambda dicts: F.when(F.size(dicts) == 2, dicts[0])), F.lit(0))
 
 
 def whole_number(col: Column | str, type_name: str = "int") -> Column:

@@ -96,6 +96,10 @@ SCORES = [
     ("{'Overall': '8', 'Story", (None,) * 6),
     ("{'overall': '8', 'Story': '3'}", (None, 3, None, None, None, None)),
     ("{'Overall': '99999999999'}", (None,) * 6),
+    ("{'Overall': '8'} and more", (None,) * 6),
+    ("{'Overall': '8'}] x}", (None,) * 6),
+    ("{'Overall': '8'}, {'Overall': '9'}", (None,) * 6),
+    (" {'Overall': '8'} ", (8, None, None, None, None, None)),
     (None, (None,) * 6),
 ]
 
