@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import age_in_years, date_range_texts, parse_strict_date
 from strata.operators.dedup import keep_first_per_key, number_per_key, value_order
+from strata.operators.paths import three_step_paths
 from strata.plans import bronze, gold, silver
 from strata.plans.sources import load_events, load_export
 from strata.session import fresh_path
@@ -192,3 +193,11 @@ def publish_genre_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_profile_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(profile_engagement(spark, source_dir), "gold", "user_engagement")
+
+
+def purchase_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths on which users came from a view through a click to a purchase within a day."""
+    found = three_step_paths(load_events(spark, source_dir), ("view", "click", "purchase"))
+    names = {"purchase": "end", "click": "middle", "view": "start"}
+    columns = [c for name, step in names.items() for c in (F.col(f"{step}.event_id").alias(f"{name}_id"), F.col(f"{step}.ts").alias(f"{name}_at"))]
+    return found.select("user_id", *columns)

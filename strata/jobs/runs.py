@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.medallion import silver_tables
-from strata.plans import pipeline, silver
+from strata.plans import analyst_tables, pipeline, silver
 from strata.plans.bronze import DEFAULT_LOAD_TIME, bronze_titles
 from strata.plans.sources import load_export
 from strata.session import fresh_path
@@ -60,3 +60,12 @@ def silver_tables_by_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in names:
         grouped.store_by_key(tables[name], f"silver_by_profile.{name}", f"{location}/{name}", "profile")
     return grouped.rows_per_group(spark, *[f"silver_by_profile.{name}" for name in names])
+
+
+def analyst_release(spark: SparkSession, source_dir: str, secret: bytes) -> DataFrame:
+    """Replaces the analysts' tables of the database `analysts` (people, scores and favorites without names) with
+    ones from the exports; returns the people. The same secret gives the same ids again."""
+    location = fresh_path(spark, "analysts")
+    for name, table in analyst_tables.released_tables(silver_tables(spark, source_dir), secret).items():
+        replace_table(table, f"analysts.{name}", f"{location}/{name}")
+    return spark.table("analysts.people")
