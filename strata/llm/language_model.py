@@ -1,10 +1,11 @@
 """Language-model scores from an Elias-Fano n-gram trie that is spread over the cluster.
 
-The model learns how often each word, and each pair of neighbouring words, occurs in the training
-texts. It is a trie: contexts, each with its successors. As the corpus's vocabulary has no bound,
-the trie is cut into shards, and the texts ask the shards instead of holding the model:
+The model learns how often each word, and each run of neighbouring words up to its order, occurs in
+the training texts. Each length is a level of a trie: contexts, each with its successors. As the
+corpus's vocabulary has no bound, the levels are cut into shards, and the texts ask the shards
+instead of holding the model:
 
-1. Texts are read in batches. Each batch lists its distinct words and pairs once, however often
+1. Texts are read in batches. Each batch lists its distinct words and runs once, however often
    they occur, and sends every shard the sorted keys it is responsible for.
 2. A shard adds up the batches' counts and builds its part of the trie: sorted contexts, pointers
    to their successors, successors, and quantised probabilities. Keys and pointers are monotone
@@ -12,11 +13,13 @@ the trie is cut into shards, and the texts ask the shards instead of holding the
    finding the context and then the successor among its own successors.
 3. The answers return to the batch, which adds up its texts' log probabilities.
 
-A pair's shard depends on both words, so a very common word is spread over all shards.
+A run's shard depends on all its words, so a very common word is spread over all shards.
 
-A text's probability is a mixture over whole-text experts, which weigh the pair's relative
-frequency in the training texts against the smoothed frequency of the word alone. One of them
-uses the word alone, so a text is never much less likely than under single words.
+A word's probability backs off from long contexts to short ones: at each length its relative frequency
+after the context is weighed against the probability from the next shorter context, down to the
+smoothed frequency of the word alone. A text's probability is a mixture over whole-text experts that
+differ in this weight. One of them uses the word alone, so a text is never much less likely than
+under single words.
 """
 
 from __future__ import annotations
@@ -38,8 +41,8 @@ from strata.llm.tables import saved
 BATCH_CHARS = 8_000_000
 KEYS_PER_SHARD = 2_000_000
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word is a line end
-WORD_BITS = 28
-SHARES = (0.0, 1 / 64, 1 / 8, 1 / 2)  # weight of the pair's relative frequency, by expert
+KEY_BITS, WORD_BITS = 56, 32  # of a key, and of the successor in it
+SHARES = (0.0, 1 / 64, 1 / 8, 1 / 2)  # weight of the relative frequency after a context, by expert
 CODES_PER_DIGIT = 2000
 
 
@@ -49,7 +52,7 @@ class TrieShard:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int):
         contexts, first = np.unique(keys >> np.uint64(WORD_BITS), return_index=True)
         levels = (
-            Monotone(contexts, 1 << (64 - WORD_BITS)).to_bytes(),
+            Monotone(contexts, 1 << (KEY_BITS - WORD_BITS)).to_bytes(),
             Monotone(np.append(first, len(keys)), len(keys) + 1).to_bytes(),
             (keys & np.uint64((1 << WORD_BITS) - 1)).astype("<u4").tobytes(),
             np.rint(-CODES_PER_DIGIT * np.log10(np.maximum(counts, 1) / max(1, total))).astype("<u2").tobytes(),
@@ -64,7 +67,7 @@ class TrieShard:
         self.successors, self.codes = part[2].view("<u4"), part[3].view("<u2")
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's code: its probability among all pairs, or 65535 for a pair never seen."""
+        """Each key's code: its frequency among all tokens, or 65535 for one never seen."""
         out = np.full(len(keys), 65535, "<u2")
         contexts, pointers = self.contexts.values(), self.pointers.values().astype(np.int64)
         if not len(contexts):
@@ -114,40 +117,45 @@ def _batches(docs: DataFrame, training: Column) -> DataFrame:
 
 
 class _Keys:
-    """A batch's distinct words and pairs, by shard, with their places in the texts."""
-
-    def __init__(self, lengths, words: bytes, tokens: bytes, shards: int):
-        self.words, self.tokens = np.frombuffer(words, np.uint64), np.frombuffer(tokens, "<i4")
-        starts = np.cumsum(lengths) - lengths
-        self.follows = np.ones(len(self.tokens), bool)
-        self.follows[starts] = False
-        before, word = self.words[self.tokens[np.flatnonzero(self.follows) - 1]], self.words[self.tokens[self.follows]]
-        pairs = before >> np.uint64(WORD_BITS) << np.uint64(WORD_BITS) | word >> np.uint64(64 - WORD_BITS)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.word_shard = (self.words & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-        self.pair_shard = (self.pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(shards)
-
-
-def _questions(batches: DataFrame, shards: int) -> DataFrame:
+    """A batch's distinct words and runs of 2 to `order` words, each with its shard and its places in the texts.
+
+    `levels` holds, for each length: the positions where a run ends, the distinct runs' keys, their
+    number at each position, and their shards."""
+
+    def __init__(self, lengths: np.ndarray, words: bytes, tokens: bytes, shards: int, order: int):
+        self.words, at = np.frombuffer(words, np.uint64), np.frombuffer(tokens, "<i4")
+        self.tokens = at
+        self.levels = [(np.arange(len(at)), self.words, at, (self.words & np.uint64(0xFFFFFFFF)) % np.uint64(shards))]
+        word = self.words[at]
+        place = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        context = word
+        for length in range(2, order + 1):
+            ends = np.flatnonzero(place >= length - 1)
+            keys = context[ends - 1] >> np.uint64(64 - KEY_BITS + WORD_BITS) << np.uint64(WORD_BITS) | word[ends] >> np.uint64(64 - WORD_BITS)
+            keys, number = np.unique(keys, return_inverse=True)
+            self.levels.append((ends, keys, number, (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(shards)))
+            context = np.concatenate([word[:1], context[:-1] * np.uint64(0xD6E8FEB86659FD93) + word[1:]])
+
+
+def _questions(batches: DataFrame, shards: int, order: int) -> DataFrame:
     """For each batch and shard: its sorted keys and how often the training texts have them."""
 
     def run(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in arrived:
             for row in record.to_pylist():
-                keys = _Keys(np.array(row["lengths"]), row["words"], row["tokens"], shards)
+                keys = _Keys(np.array(row["lengths"], np.int64), row["words"], row["tokens"], shards, order)
                 learned = np.repeat(np.array(row["training"], bool), row["lengths"])
-                word_counts = np.bincount(keys.tokens[learned], minlength=len(keys.words))
-                pair_counts = np.bincount(keys.pair_at[learned[keys.follows]], minlength=len(keys.pairs))
-                for kind, values, shard, counts in ((1, keys.words, keys.word_shard, word_counts), (2, keys.pairs, keys.pair_shard, pair_counts)):
-                    order = np.argsort(shard, kind="stable")
-                    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+                for kind, (ends, values, number, shard) in enumerate(keys.levels, 1):
+                    counts = np.bincount(number[learned[ends]], minlength=len(values))
+                    by_shard = np.argsort(shard, kind="stable")
+                    cuts = np.searchsorted(shard[by_shard], np.arange(shards + 1))
                     for s in np.flatnonzero(np.diff(cuts)):
-                        own = order[cuts[s] : cuts[s + 1]]
+                        own = by_shard[cuts[s] : cuts[s + 1]]
                         n = counts[own]
                         width = "<u1" if n.max() < 256 else "<u4"
                         yield pa.RecordBatch.from_pydict({
                             "shard": [int(s)], "kind": [kind], "batch": [row["batch"]],
-                            "keys": [Monotone(values[own], 1 << 64).to_bytes()], "counts": [n.astype(width).tobytes()],
+                            "keys": [Monotone(values[own], 1 << (64 if kind == 1 else KEY_BITS)).to_bytes()], "counts": [n.astype(width).tobytes()],
                         })
 
     return batches.select("batch", "training", "lengths", "words", "tokens").mapInArrow(
@@ -171,31 +179,32 @@ def _answer(total: int):
     return run
 
 
-def _score(shards: int, total: int, distinct: int):
+def _score(shards: int, total: int, distinct: int, order: int):
     def run(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = batch.iloc[0]
         lengths = np.array(row["lengths"], np.int64)
-        keys = _Keys(lengths, row["words"], row["tokens"], shards)
-        counts, codes = np.zeros(len(keys.words)), np.full(len(keys.pairs), 65535)
+        keys = _Keys(lengths, row["words"], row["tokens"], shards, order)
+        found = [np.zeros(len(values)) for _, values, _, _ in keys.levels]
         for kind, shard, answer in zip(answers["kind"], answers["shard"], answers["answer"]):
             if kind == 1:
-                counts[keys.word_shard == shard] = np.frombuffer(answer, "<i8")
+                counts = np.frombuffer(answer, "<i8")
             else:
-                codes[keys.pair_shard == shard] = np.frombuffer(answer, "<u2")
-        count = counts[keys.tokens]
-        alone = (count + 0.5) / (total + 0.5 * (distinct + 1))
+                codes = np.frombuffer(answer, "<u2").astype(float)
+                counts = np.where(codes < 65535, 10 ** (-codes / CODES_PER_DIGIT) * total, 0)
+            found[kind - 1][keys.levels[kind - 1][3] == shard] = counts
+        count = found[0][keys.tokens]
         starts = np.cumsum(lengths) - lengths
-        context = np.zeros(len(count))
-        context[keys.follows] = count[np.flatnonzero(keys.follows) - 1]
-        pair = np.zeros(len(count))
-        code = codes[keys.pair_at]
-        pair[keys.follows] = np.where(code < 65535, 10 ** (-code / CODES_PER_DIGIT) * total, 0)
-        after = np.divide(pair, context, out=np.zeros_like(pair), where=context > 0)
-        experts = []
-        for share in SHARES:
-            share = np.where(context > 0, share, 0)
-            experts.append(np.add.reduceat(np.log10((1 - share) * alone + share * np.minimum(after, 1)), starts))
-        experts = np.array(experts)
+        experts = [(count + 0.5) / (total + 0.5 * (distinct + 1)) for _ in SHARES]
+        context = count
+        for (ends, _, number, _), counts in zip(keys.levels[1:], found[1:]):
+            run_count = np.zeros(len(count))
+            run_count[ends] = counts[number]
+            seen = ends[context[ends - 1] > 0]
+            after = np.minimum(run_count[seen] / context[seen - 1], 1)
+            for expert, share in zip(experts, SHARES):
+                expert[seen] += share * (after - expert[seen])
+            context = run_count
+        experts = np.array([np.add.reduceat(np.log10(expert), starts) for expert in experts])
         best = experts.max(axis=0)
         return pd.DataFrame({
             "doc_id": pd.array(row["doc_ids"], "Int64"), "training": row["training"], "n_tokens": lengths,
@@ -206,8 +215,9 @@ def _score(shards: int, total: int, distinct: int):
     return run
 
 
-def language_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """Learns from the rows of `docs` where `training` holds and scores every whole text.
+def language_scores(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
+    """Learns from the rows of `docs` where `training` holds and scores every whole text, each word
+    after up to `order` - 1 words before it.
 
     Returns doc_id, training, n_tokens (words, and one end for each text), n_known (tokens that
     training texts have), train_tokens, base_score (log10 probability from single words) and score
@@ -222,10 +232,10 @@ def language_scores(docs: DataFrame, training: Column) -> DataFrame:
     total = sizes["learned"] or 0
     shards = 1 + (sizes["all"] or 0) // KEYS_PER_SHARD
     answers = saved(
-        _questions(batches, shards).groupBy("shard", "kind").applyInPandas(
+        _questions(batches, shards, order).groupBy("shard", "kind").applyInPandas(
             _answer(total), "batch string, kind long, shard long, distinct long, answer binary"),
         "trie-answers")
     distinct = answers.where("kind = 1").groupBy("shard").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
     return batches.groupBy("batch").cogroup(answers.select("batch", "kind", "shard", "answer").groupBy("batch")).applyInPandas(
-        _score(shards, total, distinct),
+        _score(shards, total, distinct, order),
         "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

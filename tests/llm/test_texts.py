@@ -160,6 +160,27 @@ def test_language_scores(documents):
     assert language_model.language_scores(documents([]), learned).count() == 0 and words
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_scores_equal_counted_runs(documents, order):
+    texts = {i: " ".join(prose(i % 7, 30).split()[i % 3 :] + prose(i, 8).split()) for i in range(40)}
+    words = {i: [*t.encode().lower().split(), b"\n"] for i, t in texts.items()}
+    runs = Counter(tuple(w[a : a + n]) for i, w in words.items() if i % 4 for n in range(1, order + 1) for a in range(len(w) - n + 1))
+    total, distinct = sum(n for r, n in runs.items() if len(r) == 1), sum(len(r) == 1 for r in runs)
+    for row in language_model.language_scores(documents(texts.items()), F.col("doc_id") % 4 != 0, order).collect():
+        experts = []
+        for share in language_model.SHARES:
+            log = 0.0
+            for at, word in enumerate(words[row.doc_id]):
+                p = (runs[word,] + 0.5) / (total + 0.5 * (distinct + 1))
+                for n in range(1, min(order, at + 1)):
+                    context = tuple(words[row.doc_id][at - n : at])
+                    if runs[context]:
+                        p = (1 - share) * p + share * runs[*context, word] / runs[context]
+                log += math.log10(p)
+            experts.append(log)
+        assert abs(row.score - math.log10(sum(10**e for e in experts) / len(experts))) < 0.002 * row.n_tokens
+
+
 def test_quality_and_toxicity_learn_from_labels(spark, documents):
     insults = ["grobnik", "pflunzer", "quexdolt"]  # invented
     rows, labels = [], []
