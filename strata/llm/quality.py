@@ -4,8 +4,8 @@ A logistic model turns features of a text into evidence for good prose. The site
 from says more: sites differ in their share of good documents. That share is estimated for every
 host and for every path of a host by grouped aggregation, and shrunk: paths towards their host,
 hosts towards the whole corpus, the more the fewer documents they have. How much is itself
-estimated from how much hosts, and paths within hosts, differ. A document's posterior combines
-its own evidence with its path's share.
+estimated from how much hosts differ, and paths from their own host. A document's posterior combines
+its own evidence with the share of the other documents of its path.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.logistic import Logistic, fit_logistic
-from strata.llm.tables import saved
+from strata.llm.tables import sample_by_id, saved
 
 N_FEATURES = 7
 LETTERS = np.zeros(256, bool)
@@ -63,23 +63,19 @@ def _with_features(docs: DataFrame, host: str, path: str) -> DataFrame:
 
 def train(features: DataFrame, labels: DataFrame, most_rows: int = 50_000) -> Logistic:
     """The document model, from at most `most_rows` labelled rows, chosen by a hash of the id."""
-    rows = (
-        features.join(labels.where("doc_id is not null and quality is not null").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_rows)
-        .select("features", "quality")
-        .toPandas()
-    )
+    labelled = features.join(labels.where("doc_id is not null and quality is not null").select("doc_id", "quality"), "doc_id")
+    rows = sample_by_id(labelled, most_rows).select("features", "quality").toPandas()
     return fit_logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), N_FEATURES), rows["quality"].to_numpy(float))
 
 
-def _strength(share: str, rows: str) -> Column:
+def _strength(share: Column, rows: Column, centre: Column, freedom: Column) -> Column:
     """Pseudo-count of a Beta prior by the method of moments over groups: the less the groups'
-    shares differ beyond chance, the stronger the prior."""
-    mean = F.sum(F.col(share) * F.col(rows)) / F.sum(rows)
-    spread = F.sum(F.col(rows) * F.col(share) * F.col(share)) / F.sum(rows) - mean * mean
-    chance = F.sum(F.col(share) * (1 - F.col(share))) / F.sum(rows)
-    return F.least(F.lit(1e4), F.greatest(F.lit(2.0), mean * (1 - mean) / F.greatest(spread - chance, F.lit(1e-6)) - 1))
+    shares differ from their `centre` beyond chance, the stronger the prior. `freedom` is each group's part
+    in the degrees of freedom."""
+    binomial = centre * (1 - centre)
+    spread = F.sum(rows * (share - centre) * (share - centre)) - F.sum(freedom * binomial)
+    ratio = F.sum(rows * binomial) / F.greatest(spread, 1e-6 * F.sum(rows))
+    return F.least(F.lit(1e4), F.greatest(F.lit(2.0), ratio - 1))
 
 
 def _log_odds(p: Column) -> Column:
@@ -89,10 +85,10 @@ def _log_odds(p: Column) -> Column:
 
 def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """(doc_id, own_score, site_share, score) for every row of `docs`: the text's own
-    probability of good quality, its path's share of good documents, and both combined.
+    probability of good quality, the share of good ones among its path's other documents, and both combined.
 
     NULL texts count as empty; NULL hosts and paths are a site of their own; repeated rows give
-    repeated rows; other columns are ignored. Without labels of both classes every text has the
+    repeated rows; other columns are ignored; an empty table gives an empty result. Without labels of both classes every text has the
     same own score."""
     features = saved(_with_features(docs, host, path), "quality-features")
     model = train(features, labels)
@@ -102,19 +98,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     own = features.select("doc_id", "host", "path", terms.alias("evidence"), (1 / (1 + F.exp(-terms))).alias("own"))
 
     paths = saved(own.groupBy("host", "path").agg(F.sum("own").alias("good"), F.count(F.lit(1)).alias("n")), "quality-sites")
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n")).withColumn("rate", F.col("host_good") / F.col("host_n"))
-    rates = paths.withColumn("rate", F.col("good") / F.col("n"))
-    corpus = hosts.agg((F.sum("host_good") / F.sum("host_n")).alias("all"), _strength("rate", "host_n").alias("pull")).first()
-    overall, host_pull = (corpus["all"], corpus["pull"]) if corpus["all"] is not None else (0.5, 2.0)
-    path_pull = rates.agg(_strength("rate", "n").alias("pull")).first()["pull"] or 2.0
-    hosts = hosts.select(F.col("host").alias("site_host"), ((F.col("host_good") + host_pull * overall) / (F.col("host_n") + host_pull)).alias("host_share"))
-    shares = saved(
-        paths.join(hosts, F.col("host").eqNullSafe(F.col("site_host"))).select(
-            "site_host", F.col("path").alias("site_path"),
-            ((F.col("good") + path_pull * F.col("host_share")) / (F.col("n") + path_pull)).alias("site_share"),
-        ),
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"), F.count(F.lit(1)).alias("paths"))
+    sites = saved(
+        paths.join(hosts.withColumnRenamed("host", "site_host"), F.col("host").eqNullSafe(F.col("site_host")))
+        .select("site_host", F.col("path").alias("site_path"), "good", "n", "host_good", "host_n", "paths"),
         "quality-shares",
     )
-    scored = own.join(shares, F.col("host").eqNullSafe(F.col("site_host")) & F.col("path").eqNullSafe(F.col("site_path")))
+    path_rate, host_rate = F.col("good") / F.col("n"), F.col("host_good") / F.col("host_n")
+    overall = sites.agg(F.sum("good") / F.sum("n")).first()[0]
+    overall = 0.5 if overall is None else overall
+    pulls = sites.agg(
+        _strength(host_rate, F.col("n"), F.lit(overall), 1 / F.col("paths")).alias("host"),
+        _strength(path_rate, F.col("n"), host_rate, 1 - 1 / F.col("paths")).alias("path"),
+    ).first()
+    scored = own.join(sites, F.col("host").eqNullSafe(F.col("site_host")) & F.col("path").eqNullSafe(F.col("site_path")))
+    # The document itself is left out: its evidence counts once.
+    others = lambda good, n, pull, towards: (F.col(good) - F.col("own") + pull * towards) / (F.col(n) - 1 + pull)
+    host_share = others("host_good", "host_n", pulls["host"] or 2.0, F.lit(overall))
+    scored = scored.withColumn("site_share", others("good", "n", pulls["path"] or 2.0, host_share))
     log_odds = F.col("evidence") + _log_odds(F.col("site_share")) - _log_odds(F.lit(float(overall)))
     return scored.select("doc_id", F.col("own").alias("own_score"), "site_share", (1 / (1 + F.exp(-log_odds))).alias("score"))

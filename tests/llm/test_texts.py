@@ -204,3 +204,40 @@ def test_quality_and_toxicity_learn_from_labels(spark, documents):
     assert [r.score >= 0.7 for r in bent.orderBy("doc_id").collect()] == [True, True, False]
     none = quality.quality_scores(docs, labelled.limit(0)).agg(F.count_distinct("own_score")).first()[0]
     assert none == 1
+
+
+def test_quality_posterior_leaves_each_document_out(spark):
+    draw = random.Random(3)
+    rows = []
+    for host, share in [("a.example", 0.9), ("b.example", 0.2), (None, 0.5)]:
+        for path in ["x", "y", None]:
+            for _ in range({"x": 40, "y": 12, None: 1}[path]):
+                good = draw.random() < share
+                text = prose(len(rows), 40)
+                rows.append((len(rows), text if good else text.upper().replace(" ", "!! "), host, path, int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
+    found = {r.doc_id: r for r in quality.quality_scores(docs, docs.select("doc_id", "quality")).collect()}
+    own = [found[i].own_score for i in range(len(rows))]
+
+    def rates(key):
+        groups = {}
+        for row, p in zip(rows, own):
+            groups.setdefault(key(row), []).append(p)
+        return groups
+
+    hosts, paths = rates(lambda r: r[2]), rates(lambda r: r[2:4])
+    mean = lambda x: sum(x) / len(x)
+    overall = mean(own)
+
+    def pull(parts):
+        """From (size, share, centre, freedom) of each group."""
+        spread = sum(n * (s - c) ** 2 - f * c * (1 - c) for n, s, c, f in parts)
+        return min(1e4, max(2.0, sum(n * c * (1 - c) for n, _, c, _ in parts) / max(spread, 1e-6 * len(rows)) - 1))
+
+    host_pull = pull([(len(x), mean(x), overall, 1) for x in hosts.values()])
+    path_pull = pull([(len(x), mean(x), mean(hosts[k[0]]), 2 / 3) for k, x in paths.items()])
+    for (i, _, host, path, _), p in zip(rows, own):
+        towards = (sum(hosts[host]) - p + host_pull * overall) / (len(hosts[host]) - 1 + host_pull)
+        share = (sum(paths[host, path]) - p + path_pull * towards) / (len(paths[host, path]) - 1 + path_pull)
+        assert abs(found[i].site_share - share) < 1e-9
+    assert quality.quality_scores(docs.limit(0), docs.select("doc_id", "quality")).count() == 0
