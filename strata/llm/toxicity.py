@@ -3,8 +3,9 @@
 Words are compared by the subsequences of three characters they share, gaps allowed within a span
 of five and weighted down, so an insult with a dropped or inserted character stays close to its
 plain form. Nyström landmarks (typical words of toxic and of clean sentences) turn the kernel into
-a few features, on which a linear machine with squared hinge loss is trained. A text is as toxic
-as its worst word; a logistic curve, fitted on labelled texts, turns margins into scores.
+a few features, on which a linear machine with squared hinge loss is trained. A text is as
+toxic as its worst word, or as all its suspect words together, where rare insults that each prove little add
+up; logistic curves, fitted on labelled texts, turn both into scores, and the higher one counts.
 
 Words are labelled through sentences: each sentence takes the label of its text, and words used
 almost only in toxic sentences are the positive examples. Uses between the same two neighbours
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.logistic import Logistic, fit_logistic
-from strata.llm.tables import saved
+from strata.llm.tables import sample_by_id, saved
 
 CLASSES = 64
 DECAY = 0.7
@@ -34,6 +35,7 @@ OFFSETS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 WIDTH = 24
 START = "\x02"
 MOST_WORDS = 1_000_000
+FAR = 2.0  # a margin that few clean words reach
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 NOT_LETTERS = re.compile(r"[\W_]+")
 
@@ -69,7 +71,8 @@ class ToxicityModel:
 
     table: np.ndarray
     bias: float
-    curve: Logistic | None = None
+    by_word: Logistic | None = None
+    by_text: Logistic | None = None
 
     def __post_init__(self):
         self.known: dict[str, float] = {}
@@ -88,9 +91,10 @@ class ToxicityModel:
             np.maximum.at(out, owners[at : at + 20_000], (self.table[codes] * weights).sum(axis=1) + self.bias)
         return out
 
-    def worst(self, texts: list[str]) -> np.ndarray:
-        """The largest margin of any word in each text; letters spelled out one by one count as a
-        word. A text without words has the margin of an empty word."""
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """For each text: the largest margin of any word, how many words lie beyond the margin FAR, and how many
+        there are (both as logarithms). Letters spelled out one by one count as a word. A text without
+        words counts as one empty word."""
         split = []
         for text in texts:
             text = text.lower()
@@ -99,10 +103,16 @@ class ToxicityModel:
             self.known.clear()
         if new := list(set().union(*split) - self.known.keys()):
             self.known.update(zip(new, self.margins(new).tolist()))
-        return np.array([max(map(self.known.__getitem__, words)) for words in split])
+        out = np.empty((len(texts), 3))
+        for i, words in enumerate(split):
+            margins = np.fromiter(map(self.known.__getitem__, words), float, len(words))
+            out[i] = margins.max(), np.log1p((margins > FAR).sum()), np.log1p(len(words))
+        return out
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.curve.log_odds(self.worst(texts)[:, None]), -30, 30)))
+        evidence = self.evidence(texts)
+        odds = np.maximum(self.by_word.log_odds(evidence[:, :1]), self.by_text.log_odds(evidence))
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def fit_machine(positive: list[str], negative: list[str], hard: list[str] = (), landmarks: int = 128, cost: float = 10.0) -> ToxicityModel:
@@ -146,9 +156,8 @@ def _word_margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_words: int = 20_000) -> ToxicityModel:
     """The model, from at most `most_texts` labelled texts and `most_words` clean words, both
     chosen by a hash. `labels` has doc_id and toxic; only its rows are learned from."""
-    chosen = saved(
-        labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts), "toxicity-labels")
+    labelled = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = saved(sample_by_id(labelled, most_texts), "toxicity-labels")
     texts = saved(docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id"), "toxicity-texts")
     letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\s.!?]+", "")
     sentences = texts.select("doc_id", "toxic", F.explode(F.split(letters, r"[.!?\n]+")).alias("sentence"))
@@ -178,10 +187,11 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_wor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(shared.value.worst(batch["text"].to_pylist()))], ["toxic", "margin"])
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(shared.value.evidence(batch["text"].to_pylist()).tolist(), pa.list_(pa.float64()))], ["toxic", "evidence"])
 
-    seen = texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(run, "toxic int, margin double").toPandas()
-    model.curve = fit_logistic(seen["margin"].to_numpy()[:, None], seen["toxic"].to_numpy())
+    seen = texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(run, "toxic int, evidence array<double>").toPandas()
+    evidence = np.array(seen["evidence"].tolist(), float).reshape(len(seen), 3)
+    model.by_word, model.by_text = (fit_logistic(x, seen["toxic"].to_numpy()) for x in (evidence[:, :1], evidence))
     model.known = {}
     return model
 
