@@ -92,7 +92,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, shared_blocks: int
         x, y = (F.shiftright(F.col(f"{side}.pivots{i // 8}"), 8 * (i % 8)).bitwiseAND(F.lit(127)) for side in "ab")
         near = near & (F.abs(x - y) <= max_bits)
     near = near & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits)
-    return a.join(b, near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
+    # Spark takes the table for as small as it was before its rows were repeated for each mask, and would broadcast it.
+    return a.hint("merge").join(b, near).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

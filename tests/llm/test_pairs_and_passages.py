@@ -2,6 +2,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontamination, repeated_passages, simhash
 from strata.llm.components import components, thinned
@@ -130,3 +131,10 @@ def test_paraphrases_and_short_texts_are_found_in_a_large_corpus():
 def test_longest_common_subsequence():
     assert decontamination.common_in_order([1, 2, 3, 4, 5], [9, 1, 3, 2, 5, 4]) == 3
     assert decontamination.common_in_order([0, 1], [0, 0]) == 0
+
+
+def test_candidate_pairs_are_not_broadcast(spark, tmp_path):
+    """A small table of fingerprints has many candidate rows, which no single process could hold."""
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(str(tmp_path / "bits"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "bits")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
