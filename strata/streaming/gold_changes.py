@@ -1,10 +1,10 @@
 """Genre and profile summaries kept current as review batches land, with a record of what each batch
 changed.
 
-Every batch is merged into silver reviews first (see `merge`), which appends signed sums per title and per
-profile and title. Then only the genres and profiles with new sums are added up again, once as before
-the batch and once with it, and the rows that differ are appended as the batch's changes. Because sums are kept for
-each profile and title, a favorite counts as reviewed until the last review of it goes, so counts can fall.
+A step merges one or more batches into silver reviews first (see `merge`), which appends signed sums per
+title, and per batch, profile and title. Then only the genres and profiles with new sums are added up again, as
+running sums over the step's batches, and the rows that a batch makes differ are appended as its changes. Because
+sums are kept for each profile and title, a favorite counts as reviewed until the last review of it goes, so counts can fall.
 
 The tables as they stand are the first state and the latest change of each row. A batch that is merged
 again finds nothing new, and a batch replayed after a stop overwrites its own changes with the same ones.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,60 +49,58 @@ def start(export_survivors: DataFrame, silver: dict[str, DataFrame], keeper: Gol
         tables[name].write.parquet(f"{keeper.first_path}/{name}")
 
 
-def _before_and_after(epoch: int, n: str, score: str, scored: str, times: Column) -> list[Column]:
-    """Sums of the log rows before the batch, and with it."""
-    older = F.col("epoch") < epoch
-    return [
-        F.coalesce(F.sum(F.when(older, F.col(c) * times) if before else F.col(c) * times), F.lit(0)).alias(f"{name}_{when}")
-        for when, before in (("before", True), ("after", False))
-        for name, c in (("n", n), ("score", score), ("scored", scored))
-    ]
+SUMS = ["n", "score", "scored", "favorites"]
 
 
 def _changed(sums: DataFrame, table: str, key: str, favorites: bool) -> DataFrame:
-    """Rows whose values differ, with the values after the batch."""
-
-    def values(when: str) -> list[Column]:
-        reviewed = F.nullif(F.col(f"favorites_{when}"), F.lit(0)) if favorites else F.lit(None)
-        return [F.col(f"n_{when}").cast("long"), F.try_divide(f"score_{when}", f"scored_{when}"), reviewed.cast("long")]
-
-    same = F.struct(*values("before")).eqNullSafe(F.struct(*values("after")))
-    return sums.where(~same).select(
-        F.lit(table).alias("table_name"), F.col(key).alias("row_key"), *[v.alias(name) for name, v in zip(VALUES, values("after"))]
+    """`sums` holds what each batch adds per `key`, and all before the step under a NULL batch_id. Returns
+    the rows whose values a batch makes differ, with the values after it."""
+    batches = Window.partitionBy(key).orderBy(F.col("batch_id").asc_nulls_first())
+    running = sums.groupBy(key, "batch_id").agg(*[F.sum(c).alias(c) for c in SUMS]).select(
+        key, "batch_id", *[F.sum(c).over(batches).alias(c) for c in SUMS]
+    )
+    reviewed = F.nullif(F.col("favorites"), F.lit(0)) if favorites else F.lit(None)
+    values = F.struct(*[v.alias(name) for name, v in zip(VALUES, (F.col("n").cast("long"), F.try_divide("score", "scored"), reviewed.cast("long")))])
+    nothing = F.struct(*[v.alias(name) for name, v in zip(VALUES, (F.lit(0).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("long")))])
+    both = running.withColumn("_now", values).withColumn("_old", F.coalesce(F.lag("_now").over(batches), nothing))
+    return both.where("batch_id is not null").where(~F.col("_now").eqNullSafe(F.col("_old"))).select(
+        "batch_id", F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "_now.*"
     )
 
 
 def changes_of(spark: SparkSession, epoch: int, silver: dict[str, DataFrame], keeper: GoldKeeper) -> DataFrame:
-    """What the merged batch `epoch` changed in both tables."""
-    pairs = spark.read.parquet(keeper.merge.pair_path).where(F.col("epoch") <= epoch)
-    touched = pairs.where(F.col("epoch") == epoch)
-    own = pairs.join(touched.select("profile").distinct(), "profile", "left_semi")
-    per_pair = own.groupBy("profile", "anime_id").agg(*_before_and_after(epoch, "n", "score", "scored", F.lit(1)))
+    """What each batch merged by step `epoch` changed in both tables."""
+    pairs = spark.read.parquet(keeper.merge.pair_path)
+    step = pairs.where(F.col("epoch") == epoch).drop("epoch")
+    before = pairs.where(F.col("epoch") < epoch).join(step.select("profile").distinct(), "profile", "left_semi").groupBy("profile", "anime_id").agg(
+        *[F.sum(c).alias(c) for c in SUMS[:3]]
+    )
     favored = silver["animes_favorites_users"].select("profile", "anime_id", F.lit(True).alias("favored")).distinct()
-    reviewed = [F.count_if(F.col("favored") & (F.col(f"n_{when}") > 0)).alias(f"favorites_{when}") for when in ("before", "after")]
-    sums = [F.sum(f"{name}_{when}").alias(f"{name}_{when}") for when in ("before", "after") for name in ("n", "score", "scored")]
-    profiles = per_pair.join(favored, ["profile", "anime_id"], "left").groupBy("profile").agg(*sums, *reviewed)
+    batches = Window.partitionBy("profile", "anime_id").orderBy(F.col("batch_id").asc_nulls_first())
+    is_reviewed = (F.coalesce("favored", F.lit(False)) & (F.sum("n").over(batches) > 0)).cast("long")
+    per_pair = before.withColumn("batch_id", F.lit(None).cast("long")).unionByName(step).join(favored, ["profile", "anime_id"], "left")
+    per_pair = per_pair.withColumn("_is", is_reviewed).withColumn("favorites", F.col("_is") - F.lag("_is", 1, 0).over(batches))
 
     listings = silver["animes_genres"].groupBy("genre", "anime_id").agg(F.count(F.lit(1)).alias("listed"))
-    genres = listings.join(touched.select("anime_id").distinct(), "anime_id", "left_semi").select("genre").distinct()
-    titles = spark.read.parquet(keeper.merge.kpi_path).where(F.col("epoch") <= epoch)
-    per_genre = listings.join(genres, "genre", "left_semi").join(titles, "anime_id").groupBy("genre").agg(
-        *_before_and_after(epoch, "n", "review_score_sum", "review_score_n", F.col("listed"))
+    genres = listings.join(step.select("anime_id").distinct(), "anime_id", "left_semi").select("genre").distinct()
+    titles = spark.read.parquet(keeper.merge.kpi_path).where(F.col("epoch") < epoch).select(
+        "anime_id", F.lit(None).cast("long").alias("batch_id"), "n", F.col("review_score_sum").alias("score"), F.col("review_score_n").alias("scored")
+    ).unionByName(step.drop("profile"))
+    titles = titles.groupBy("anime_id", "batch_id").agg(*[F.sum(c).alias(c) for c in SUMS[:3]])
+    per_genre = listings.join(genres, "genre", "left_semi").join(titles, "anime_id").select(
+        "genre", "batch_id", *[(F.col("listed") * F.col(c)).alias(c) for c in SUMS[:3]], F.lit(0).alias("favorites")
     )
-    return _changed(profiles, PROFILES, "profile", True).unionByName(_changed(per_genre, GENRES, "genre", False))
+    return _changed(per_pair, PROFILES, "profile", True).unionByName(_changed(per_genre, GENRES, "genre", False))
 
 
 def keep_current(batch: DataFrame, epoch: int, silver: dict[str, DataFrame], keeper: GoldKeeper) -> None:
-    """Merges one landed batch and appends what it changed in the two tables."""
+    """Merges the landed batches of one step and appends what each changed in the two tables."""
     merge.merge_batch(batch, epoch, silver["profiles_transformed"], silver["animes_transformed"], keeper.merge)
-    number = F.lit(batch.agg(F.max("batch_id")).first()[0]).cast("long").alias("batch_id")
-    changes = changes_of(batch.sparkSession, epoch, silver, keeper).select(number, "*")
-    changes.write.mode("overwrite").parquet(f"{keeper.changes_path}/epoch={epoch}")
+    changes_of(batch.sparkSession, epoch, silver, keeper).write.mode("overwrite").parquet(f"{keeper.changes_path}/epoch={epoch}")
 
 
 def change_stream(stream: DataFrame, silver: dict[str, DataFrame], keeper: GoldKeeper, checkpoint: str) -> StreamingQuery:
-    """Merges the landed batches one by one, in the stream's order; one file of `stream` at a time holds
-    one batch. Progress lives in `checkpoint`: a restarted stream goes on at the first batch not yet merged."""
+    """Merges the landed batches in the stream's order; each must arrive whole. Progress lives in `checkpoint`: a restarted stream goes on at the first batch not yet merged."""
     shared_dir(stream.sparkSession)
     needed = ("profiles_transformed", "animes_transformed", "animes_genres", "animes_favorites_users")
     silver = {name: silver[name].checkpoint(eager=True) for name in needed}

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,7 +41,7 @@ class MergeTargets:
     silver_path: str
     kpi_path: str
     pair_path: str | None = None
-    """A log of signed sums per profile and title, where given."""
+    """A log of signed sums per profile, title and the landed batch that brought them, where given."""
 
 
 def _checked(raw_versions: DataFrame, profiles: DataFrame, titles: DataFrame) -> DataFrame:
@@ -68,12 +68,20 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     return live.groupBy("anime_id").agg(*aggs)
 
 
-def _pair_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Per profile and title, signed review count, summed score and scored reviews of present rows."""
-    return rows.where(F.col("present")).groupBy("profile", "anime_id").agg(
-        (F.lit(sign) * F.count(F.lit(1))).alias("n"),
-        (F.lit(sign) * F.coalesce(F.sum("review_score"), F.lit(0.0))).alias("score"),
-        (F.lit(sign) * F.count("review_score")).alias("scored"),
+def _pair_changes(added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Per landed batch, profile and title: signed review count, summed score and scored reviews. Every
+    added version counts from its own batch on, until the batch that brings the review's next one."""
+    columns = ["review_id", "version", "present", "profile", "anime_id", "review_score"]
+    versions = added.select(*columns, F.col("version").alias("_from")).unionByName(
+        replaced.select(*columns, F.lit(None).cast("bigint").alias("_from"))
+    )
+    until = F.lead("version").over(Window.partitionBy("review_id").orderBy("version"))
+    ends = F.array(F.struct(F.col("_from").alias("batch_id"), F.lit(1).alias("sign")), F.struct(until.alias("batch_id"), F.lit(-1).alias("sign")))
+    signed = versions.select("*", ends.alias("_ends")).where("present").select("profile", "anime_id", "review_score", F.inline("_ends"))
+    return signed.where("batch_id is not null").groupBy("batch_id", "profile", "anime_id").agg(
+        F.sum("sign").alias("n"),
+        F.coalesce(F.sum(F.col("sign") * F.col("review_score")), F.lit(0.0)).alias("score"),
+        F.coalesce(F.sum(F.when(F.col("review_score").isNotNull(), F.col("sign"))), F.lit(0)).alias("scored"),
     )
 
 
@@ -94,19 +102,19 @@ def seed(export_survivors: DataFrame, profiles: DataFrame, titles: DataFrame, ta
     written = export_survivors.sparkSession.read.parquet(f"{targets.silver_path}/epoch=-1")
     _append(_contributions(written, 1), targets.kpi_path, -1)
     if targets.pair_path:
-        _append(_pair_contributions(written, 1), targets.pair_path, -1)
+        _append(_pair_changes(written, written.limit(0)), targets.pair_path, -1)
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: DataFrame, targets: MergeTargets) -> None:
     """Merges one micro-batch of landed feed rows into both targets. A micro-batch may hold
     several landed batches; within it the highest batch id of each review wins, exactly as if
-    the batches were merged one after another."""
+    the batches were merged one after another. The log of pairs needs the versions in between too."""
     spark = batch.sparkSession
     landed = distinct_versions(batch).where(F.col("uid").isNotNull()).select(
         F.col("uid").alias("review_id"), "profile", F.col("anime_uid").alias("anime_id"), "text", "score", "scores",
         F.col("batch_id").alias("version"),
     )
-    incoming = _checked(_newest(landed), profiles, titles).persist()
+    incoming = _checked(landed if targets.pair_path else _newest(landed), profiles, titles).persist()
     try:
         log = spark.read.parquet(targets.silver_path).where(F.col("epoch") < epoch_id)
         before = _newest(
@@ -118,10 +126,10 @@ def merge_batch(batch: DataFrame, epoch_id: int, profiles: DataFrame, titles: Da
             _append(newer, targets.silver_path, epoch_id)
             added = spark.read.schema(newer.schema).parquet(f"{targets.silver_path}/epoch={epoch_id}")
             replaced = before.join(added.select("review_id"), "review_id", "left_semi")
-            _append(_contributions(added, 1).unionByName(_contributions(replaced, -1)), targets.kpi_path, epoch_id)
+            current = _newest(added) if targets.pair_path else added
+            _append(_contributions(current, 1).unionByName(_contributions(replaced, -1)), targets.kpi_path, epoch_id)
             if targets.pair_path:
-                pairs = _pair_contributions(added, 1).unionByName(_pair_contributions(replaced, -1))
-                _append(pairs, targets.pair_path, epoch_id)
+                _append(_pair_changes(added, replaced), targets.pair_path, epoch_id)
         finally:
             before.unpersist()
     finally:
