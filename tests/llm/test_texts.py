@@ -6,10 +6,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import chat, language_model, multiset_hash, personal_data, pieces, quality, toxicity
+from strata.llm.monotone import Monotone
 from tests.llm.conftest import ODD, prose
 
 
@@ -241,3 +244,13 @@ def test_quality_posterior_leaves_each_document_out(spark):
         share = (sum(paths[host, path]) - p + path_pull * towards) / (len(paths[host, path]) - 1 + path_pull)
         assert abs(found[i].site_share - share) < 1e-9
     assert quality.quality_scores(docs.limit(0), docs.select("doc_id", "quality")).count() == 0
+
+
+def test_a_shard_looks_each_key_up_once(monkeypatch):
+    """However many batches ask for it."""
+    keys, looked = np.arange(5, 5000, 7, dtype=np.uint64), []
+    lookup = language_model.TrieShard.lookup
+    monkeypatch.setattr(language_model.TrieShard, "lookup", lambda self, k: looked.append(len(k)) or lookup(self, k))
+    packet = {"kind": 2, "shard": 0, "keys": Monotone(keys, 1 << 44).to_bytes(), "counts": language_model._packed(np.ones(len(keys), "<u4"))}
+    answers = language_model._answer(10_000, 1, 44)(pd.DataFrame([{"batch": b, **packet} for b in "abc"]))
+    assert looked == [len(keys)] and answers["answer"].nunique() == 1
