@@ -31,6 +31,7 @@ from strata.llm.vectors import is_finite, matrix
 
 # Against the size of all vectors together, shorter products are rounding errors.
 ROUNDING = 1e-11
+BYTES_IN_TASK = 32 << 20
 
 
 @dataclass
@@ -47,13 +48,13 @@ class Whitening:
 
 
 def _summed(blocks: RDD, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of `values(block)`, a list of numbers, over all blocks of rows. Tasks add up in a tree, so the
-    driver gets a few lists however many blocks there are."""
+    """The sum of `values(block)`, a list of numbers, over all blocks of rows. Each task sends one short list to
+    the driver; a shuffle that adds them up first would take longer than the products."""
 
     def add(a, b):
         return b if a is None else a if b is None else a + b
 
-    return blocks.treeAggregate(None, lambda total, block: add(total, values(block)), add)
+    return blocks.aggregate(None, lambda total, block: add(total, values(block)), add)
 
 
 def _sums(vectors: DataFrame, width: int) -> np.ndarray:
@@ -70,14 +71,16 @@ def _sums(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _centred(vectors: DataFrame, n: int, sums: np.ndarray) -> RDD:
-    """The vectors less their mean, in blocks of rows. n * x - sum is exact."""
+    """The vectors less their mean, in blocks of rows. n * x - sum is exact. Every later step is a job over the
+    blocks, so there are as many tasks as the size asks for, not as many as files."""
     width = len(sums)
 
     def pack(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"rows": [((n * matrix(batch["x"], width) - sums) / n).tobytes()]})
 
-    return vectors.mapInArrow(pack, "rows binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+    blocks = vectors.mapInArrow(pack, "rows binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+    return blocks.coalesce(max(blocks.context.defaultParallelism, 8 * n * width // BYTES_IN_TASK))
 
 
 def _orthogonal(v: np.ndarray, basis: np.ndarray) -> np.ndarray:

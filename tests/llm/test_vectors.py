@@ -44,6 +44,21 @@ def test_directions_of_equal_spread_are_all_found(spark):
     assert set(found["component"]) == {1, 2, 3, 4, 5} and np.allclose(found["explained"], 0.2)
 
 
+def test_each_product_is_one_stage_with_few_tasks(spark):
+    rows = table(spark, [(i, [i, i * i % 7]) for i in range(200)], "long").select("x").repartition(60)
+    blocks = whitening._centred(rows, 200, np.array([19900, 0]))
+    context = spark.sparkContext
+    context.setJobGroup("whitening-sum", "")
+    try:
+        assert whitening._summed(blocks, lambda x: np.array([len(x)])) == [200]
+        status = context.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup("whitening-sum") for s in status.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert blocks.getNumPartitions() <= context.defaultParallelism
+    assert len(stages) == 2  # the one that deals out the rows, and the sum
+
+
 def test_tables_without_spread_give_no_rows(spark):
     for rows in ([], [(1, None)], [(1, [5, 5]), (2, [5, 5])], [(1, [])]):
         assert whitening.whitened_components(table(spark, rows, "long")).count() == 0
