@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.session import fresh_path, shared_dir
 
 CHECKPOINT_EVERY = 5
+MOST_BROADCAST = 20_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -73,22 +74,28 @@ def cores(links: DataFrame) -> DataFrame:
     Every node starts from its number of links. It can't keep more than the largest h for which h of its neighbours
     have h or more, so it is lowered to that, until no node changes; what is left are the cores. A round only
     looks at nodes next to one that changed. Neighbours are counted by value before they meet, so a
-    node with very many of them loads no task."""
+    node with very many of them loads no task.
+
+    Only up to MOST_BROADCAST changed nodes are broadcast. Files of nodes are far smaller than the nodes in memory, so
+    Spark, left to choose, would send large tables through the driver in every round."""
     pairs = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
     pairs = _stored(pairs.where("a is not null and b is not null and a != b").distinct())
     degrees = _stored(pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")))
     state = degrees.withColumnRenamed("links", "core")
     changed = state
-    while not changed.isEmpty():
-        around = pairs.join(changed.select(F.col("node").alias("b")), "b", "left_semi").select(F.col("a").alias("node")).distinct()
-        own = state.join(around, "node", "left_semi")
-        beside = pairs.join(own.select(F.col("node").alias("a"), "core"), "a").join(state.select(F.col("node").alias("b"), F.col("core").alias("_c")), "b")
+    while many := changed.count():
+        way = "broadcast" if many <= MOST_BROADCAST else "merge"
+        around = pairs.join(changed.select(F.col("node").alias("b")).hint(way), "b", "left_semi").select(F.col("a").alias("node")).distinct()
+        own = state.join(around.hint("merge"), "node", "left_semi")
+        beside = pairs.join(own.select(F.col("node").alias("a"), "core").hint("merge"), "a").join(
+            state.select(F.col("node").alias("b"), F.col("core").alias("_c")).hint("merge"), "b"
+        )
         counted = beside.groupBy("a", "core", F.least("core", "_c").alias("value")).agg(F.count(F.lit(1)).alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("value")))
         kept = counted.withColumn("_kept", F.least("value", at_least)).groupBy(F.col("a").alias("node"), "core").agg(F.max("_kept").alias("_new"))
         changed = _stored(kept.where(F.col("_new") < F.col("core")).select("node", "_new"))
-        state = _stored(state.join(changed, "node", "left").select("node", F.coalesce("_new", "core").alias("core")))
-    return degrees.join(state, "node")
+        state = _stored(state.join(changed.hint("merge"), "node", "left").select("node", F.coalesce("_new", "core").alias("core")))
+    return degrees.join(state.hint("merge"), "node")
 
 
 def weighted_pagerank(

@@ -46,3 +46,10 @@ def test_lookups_by_title_and_by_day_read_few_files(spark, data_dir):
     by_title = [sum(f.min_anime_uid is not None and f.min_anime_uid <= t <= f.max_anime_uid for f in files) for t in titles]
     by_day = [sum(f.min_written_at is not None and f.min_written_at.date() <= d <= f.max_written_at.date() for f in files) for d in days]
     assert sum(by_title) / len(titles) <= len(files) / 3 and sum(by_day) / len(days) <= len(files) / 3
+
+
+def test_cores_do_not_broadcast_tables_of_all_nodes(spark, capsys):
+    links = spark.range(400).selectExpr("concat('p', id % 90) as a", "concat('t', id % 70) as b")
+    cores(links).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
