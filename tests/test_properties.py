@@ -57,3 +57,17 @@ def test_scan_prunes_columns(spark, data_dir):
     df = medallion.title_kpis(spark, str(data_dir / "sf0.01"))
     plan = plan_text(df)
     assert "link" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_keywords_never_sort_all_rows_of_a_common_word_in_one_task(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reviews = spark.createDataFrame([(1, "sea storm storm"), (1, "sea calm"), (2, "sea fog"), (3, "fog")], "anime_id long, text string")
+        found = analytics.title_keywords(reviews)
+        assert "SortMergeJoin" not in plan_text(found)
+        assert [(r.anime_id, r.rank, r.word, r.reviews) for r in found.orderBy("anime_id", "rank").collect()] == [
+            (1, 1, "calm", 1), (1, 2, "storm", 1), (1, 3, "sea", 2), (2, 1, "fog", 1), (2, 2, "sea", 1), (3, 1, "fog", 1)
+        ]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
