@@ -18,7 +18,6 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,10 @@ from strata.llm.tables import id_and_text
 
 SPACE = "▁"
 BYTE_COST = 12.0
-#: Remembered words; longer words are searched anew each time.
-MOST_WORDS, LONGEST_WORD = 600_000, 40
+#: Remembered words; longer words are searched anew each time. Every worker of an executor holds its own, also
+#: between tasks.
+MOST_WORDS, LONGEST_WORD = 100_000, 40
+WORDS_AT_ONCE = 10_000
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -52,7 +53,7 @@ class PieceCoder:
         self.longest = max(map(len, self.scores))
         words = all(" " not in p.lstrip(" ") and "\n" not in p for p in self.scores)
         self.word = re.compile(r" +[^ \n]*|[^ \n]+|\n" if words else r"(?s:.+)")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
         spelled = sorted((self._hash(piece), score, i) for piece, (score, i) in self.scores.items())
         self.hashes = np.array([x[0] for x in spelled], np.uint64)
         self.hash_scores, self.hash_ids = np.array([x[1] for x in spelled]), np.array([x[2] for x in spelled])
@@ -104,8 +105,11 @@ class PieceCoder:
             found.append(step)
         paths = np.array(found[::-1], np.int32).reshape(-1, len(words)).T
         steps = (paths >= 0).sum(axis=1).tolist()
-        for word, path, n, odd in zip(words, paths.tolist(), steps, unknown.tolist()):
-            self.known[word] = list(self.search(word)) if odd else path[len(path) - n :]
+        for word, path, n, odd in zip(words, paths, steps, unknown.tolist()):
+            self.known[word] = self._searched(word) if odd else path[len(path) - n :].tobytes()
+
+    def _searched(self, word: str) -> bytes:
+        return np.fromiter(self.search(word), np.int32).tobytes()
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of the best segmentation. Ties go to the longer last piece."""
@@ -146,24 +150,25 @@ class PieceCoder:
                 # The wait grows with what stays open, so looking takes time linear in the text.
                 look = end + max(4 * longest, end - base)
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text after a leading space; an empty text has none."""
         split = [self.word.findall(f" {text}") if text else [] for text in texts]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
         new = set().union(*split) - self.known.keys()
         long = {word for word in new if len(word) > LONGEST_WORD}
-        if short := list(new - long):
-            self.learn_words(short)
+        short = list(new - long)
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            self.learn_words(short[at : at + WORDS_AT_ONCE])
         for word in long:
-            self.known[word] = list(self.search(word))
-        ids = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+            self.known[word] = self._searched(word)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
         for word in long:
             del self.known[word]
+        if len(self.known) > MOST_WORDS:
+            self.known = {}
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode()
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode()
 
 
 @lru_cache(maxsize=2)

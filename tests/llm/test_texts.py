@@ -3,6 +3,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -142,6 +143,20 @@ def test_pieces_restore_every_text_and_are_the_best(documents):
         assert sum(score[i] for i in coder.search(text)) == pytest.approx(best(text))
 
 
+def test_remembered_words_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        coder = pieces.PieceCoder(file.read())
+    tracemalloc.start()
+    for part in range(8):
+        text = " ".join(f"{n * 7919 % 1_000_003:x}q{part}" for n in range(30_000))
+        (ids,) = coder.encode_all([text])
+        assert coder.decode(ids) == text
+    del text, ids
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 40e6
+
+
 def test_language_scores(documents):
     rows = [(i, prose(i % 40, 60)) for i in range(80)] + ODD
     learned = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 != 1, F.lit(False))
