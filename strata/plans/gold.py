@@ -59,14 +59,11 @@ def user_engagement(profiles: DataFrame, reviews: DataFrame, favorites: DataFram
     """One row per profile: reviews written (0 when none), mean score given, distinct favorites
     and distinct favorites also reviewed (both NULL, not 0, when there are none).
 
-    Reviews are reduced once to (profile, title) totals; both the per-profile totals and the
-    favorites overlap read that one aggregate, so its shuffle is shared, and the overlap join
-    finds it already partitioned by (profile, title)."""
-    per_pair = reviews.groupBy("profile", "anime_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("s"), F.count("review_score").alias("c")
-    )
-    written = per_pair.groupBy("profile").agg(
-        F.sum("n").alias("total_reviews"), F.try_divide(F.sum("s"), F.sum("c")).alias("avg_given_score")
+    Totals are summed per profile directly: a task then holds an entry for each of its profiles, not
+    for each (profile, title), of which there are nearly as many as reviews."""
+    written = reviews.groupBy("profile").agg(
+        F.count(F.lit(1)).alias("total_reviews"),
+        F.try_divide(F.sum("review_score"), F.count("review_score")).alias("avg_given_score"),
     )
     favored = (
         favorites.where(F.col("profile").isNotNull())
@@ -74,7 +71,7 @@ def user_engagement(profiles: DataFrame, reviews: DataFrame, favorites: DataFram
         .agg(F.count_distinct("anime_id").alias("favorites_count"))
     )
     reviewed_favorites = overlap_count(
-        favorites, per_pair.select("profile", "anime_id"), "profile", "anime_id", "reviewed_favorites_count"
+        favorites, reviews.select("profile", "anime_id").distinct(), "profile", "anime_id", "reviewed_favorites_count"
     )
     out = attach_metrics(profiles.select("profile"), [written, favored, reviewed_favorites], "profile")
     return out.select(

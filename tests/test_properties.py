@@ -1,5 +1,7 @@
 """Laws of the layers and the shape of their physical plans."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from strata.jobs import medallion
@@ -71,3 +73,14 @@ def test_keywords_never_sort_all_rows_of_a_common_word_in_one_task(spark):
         ]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_engagement_holds_totals_for_each_profile_only(spark):
+    profiles = spark.createDataFrame([("ann",), ("bob",), ("eve",)], "profile string")
+    rows = [("ann", 1, 8.0), ("ann", 1, 5.0), ("ann", 2, None), ("bob", 1, None)]
+    reviews = spark.createDataFrame(rows, "profile string, anime_id long, review_score double")
+    favorites = spark.createDataFrame([("ann", 1), ("ann", 3), ("eve", 2)], "profile string, anime_id long")
+    found = gold.user_engagement(profiles, reviews, favorites)
+    assert sorted(map(tuple, found.collect())) == [("ann", 3, 6.5, 2, 1), ("bob", 1, None, None, None), ("eve", 0, None, 1, None)]
+    sums = re.findall(r"keys=\[([^\]]*)\], functions=\[[^\]]*sum\(", plan_text(found))
+    assert sums and all("anime_id" not in keys for keys in sums)
